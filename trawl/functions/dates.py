@@ -19,7 +19,7 @@ def iso_date(text: Column) -> Column:
 
     No match, or an impossible date such as 2024-02-30, gives null.
     """
-    return F.try_to_date(F.regexp_extract(text, r"(\d{4}-\d{2}-\d{2})", 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(text, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def relative_date(text: Column, as_of: Column) -> Column:

@@ -92,7 +92,11 @@ NEXT_LINK_SECOND_B = Extraction(fields={"next_url": Field(_sel(step("a", equals=
 
 # --- news ------------------------------------------------------------------------
 
-ANCHOR_HREFS = Extraction(fields={"hrefs": Field(_sel(step("a")), "@href", pick=None)})
+# Every a element's raw href and the same href resolved, position by position.
+ANCHOR_HREFS = Extraction(fields={
+    "hrefs": Field(_sel(step("a")), "@href", pick=None),
+    "urls": Field(_sel(step("a")), "@href", pick=None, resolve=True),
+})
 
 NEWS_ARTICLE = {
     NEWS_A: Extraction(fields={
