@@ -18,6 +18,7 @@ from trawl.functions.values import parse_price, zip_attributes
 from trawl.operators.crawl import chain_nodes, pagination_chains
 from trawl.operators.extract import extract, spread
 from trawl.operators.joins import first_per_key, join_small
+from trawl.operators.loading import Loader, load_fields
 from trawl.operators.media import attach_media, first_downloads, media_path
 from trawl.operators.merge import upsert
 from trawl.session import scratch_path
@@ -85,6 +86,25 @@ def product_upsert(spark: SparkSession, base: str) -> DataFrame:
     return merged.select(*RECORD_COLUMNS)
 
 
+# Product fields as loaders: cleaning steps per match, then list or first value.
+PRODUCT_LOADERS = {
+    "name": Loader("name", (strip_all,), first=True),
+    "price": Loader("price", (parse_price,), first=True),
+    "names": Loader("names", (strip_all,)),
+    "values": Loader("values", (strip_all,)),
+    "image_urls": Loader("image_urls", (strip_all,)),
+}
+
+
+def field_loading(spark: SparkSession, base: str) -> DataFrame:
+    """Product page matches loaded field by field: cleaned, nulls dropped, list or first."""
+    pages = product_pages(_shop_pages(spark, base))
+    matches = spread(pages).select(
+        "page_id", extract({"x": P.PRODUCT_MATCHES}, F.col("html"), F.col("url")).alias("m")
+    ).dropDuplicates(["page_id"]).select("page_id", "m.*")
+    return load_fields(matches, PRODUCT_LOADERS, keep=["page_id"])
+
+
 def product_listing_links(spark: SparkSession, base: str) -> DataFrame:
     """Product links on catalog search pages, kept on the shop's domain."""
     pages = _shop_pages(spark, base)

@@ -132,6 +132,15 @@ PRODUCT_PAGE = Extraction(fields={
     "image_urls": Field(_sel(step("source", contains={"media": "only screen and (min-width: 768px)"})), "@srcset", pick=None),
 })
 
+# Every match of the product page fields, for configurable loading.
+PRODUCT_MATCHES = Extraction(fields={
+    "name": Field(_sel(step("h1", equals={"slot": "title"})), "own", pick=None),
+    "names": Field(_sel(step("dt")), "own", pick=None),
+    "values": Field(_sel(step("dd")), "own", pick=None),
+    "price": Field(_sel(step("meta", equals={"itemprop": "price"})), "@content", pick=None),
+    "image_urls": Field(_sel(step("source", contains={"media": "only screen and (min-width: 768px)"})), "@srcset", pick=None),
+})
+
 AD_LINKS = Extraction(fields={"links": Field(
     _sel(step("a", equals={"data-marker": "item-title"})), "@href", pick=None, resolve=True)})
 

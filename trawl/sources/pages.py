@@ -155,11 +155,20 @@ def site_dispatch(captures: DataFrame, sites: DataFrame) -> DataFrame:
 def load_page_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Saved page files as a page table: one row per file, body decoded as UTF-8.
 
-    page_id is a stable hash of the path so reloads agree.
+    A file named ``<digits>.<ext>`` keeps that number as its page_id (a
+    crawler's own capture id); other files get a stable hash of the path,
+    so reloads agree.  The URL is the file's path; fetched_at its
+    modification time.  Files are read where they lie, one task per split.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+    )
+    stem = F.regexp_extract(F.col("path"), r"/([0-9]+)\.[^/.]*$", 1)
     return files.select(
-        F.xxhash64("path").alias("page_id"),
+        F.coalesce(stem.try_cast("bigint"), F.xxhash64("path")).alias("page_id"),
         F.col("path").alias("url"),
         F.lit(200).alias("status"),
         F.col("modificationTime").alias("fetched_at"),
