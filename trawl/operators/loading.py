@@ -29,11 +29,17 @@ class Loader:
     first: bool = False
 
 
+def _one_arg(fn: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """Wrap ``fn`` so ``transform`` passes only the element (two-parameter
+    functions such as ``trim`` would otherwise receive the index too)."""
+    return lambda x: fn(x)
+
+
 def load(matches: Column, steps: tuple = (), first: bool = False) -> Column:
     """Apply ``steps`` to each match, drop nulls, then the list or its first value."""
     out = matches
     for fn in steps:
-        out = F.transform(out, fn)
+        out = F.transform(out, _one_arg(fn))
     out = F.filter(out, lambda x: x.isNotNull())
     if first:
         non_empty = F.filter(out, lambda x: x.cast("string") != "")
