@@ -1,0 +1,16 @@
+"""Jobs: each reads the capture tables under a base folder and returns a DataFrame.
+
+Some jobs have a plain-SQL statement of their result next to them
+(``*.sql``), written for DuckDB over the same tables; tests compare the
+two.
+"""
+
+from __future__ import annotations
+
+import os
+
+
+def sql_text(name: str) -> str:
+    """The SQL statement stored beside the jobs as ``<name>.sql``."""
+    with open(os.path.join(os.path.dirname(os.path.abspath(__file__)), f"{name}.sql"), encoding="utf-8") as fh:
+        return fh.read()

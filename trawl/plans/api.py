@@ -12,6 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from trawl.functions.urls import url_path
 from trawl.session import scratch_path
 from trawl.sources import tables
+from trawl.plans import sql_text
+
+# Results stated in SQL over the raw tables (DuckDB dialect).
+API_RESPONSE_VALIDATION_SQL = sql_text("api_response_validation")
+API_REPOSITORY_NAMES_SQL = sql_text("api_repository_names")
+API_PROFILES_SQL = sql_text("api_profiles")
 
 REPO_SCHEMA = "array<struct<name:string>>"
 PROFILE = "struct<first_name:string,id:bigint,last_name:string,can_access_closed:boolean,is_closed:boolean,bdate:string>"

@@ -14,6 +14,11 @@ from trawl.operators.scroll import final_links, window_links
 from trawl.session import scratch_path
 from trawl.sources import tables
 from trawl.sources.pages import pages_of_profiles
+from trawl.plans import sql_text
+
+# Results stated in SQL over the raw tables (DuckDB dialect).
+SCROLL_WINDOW_LINKS_SQL = sql_text("scroll_window_links")
+SCROLL_FINAL_LINKS_SQL = sql_text("scroll_final_links")
 
 AS_OF = "2024-03-01"
 NO_TEXT = "Без текста, или содержимое представляет собой динамический элемент"  # "no text, or dynamic content"

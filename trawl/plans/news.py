@@ -151,11 +151,20 @@ def collect_news(spark: SparkSession, base: str) -> DataFrame:
 
 
 def news_collect(spark: SparkSession, base: str) -> DataFrame:
-    """News from both portals and the aggregator, appended to a collection by source."""
-    rows = collect_news(spark, base).drop("front_fetched_at")
+    """News from both portals and the aggregator, appended to a collection per source site.
+
+    The collection is partitioned by the source's host: aggregator labels
+    name thousands of outlets ('host / outlet'), which as folders would
+    give one tiny file each; the full label stays a column.
+    """
+    rows = collect_news(spark, base).drop("front_fetched_at").withColumn(
+        "source_host", F.substring_index(F.col("source"), " / ", 1)
+    )
     path = scratch_path(spark, "news_collection")
-    sinks.append_records(rows, path, "source")
-    return sinks.read_collection(spark, path, "source").select("front_page_id", "source", "title", "link", "published")
+    sinks.append_records(rows, path, "source_host")
+    return sinks.read_collection(spark, path, "source_host").select(
+        "front_page_id", "source", "title", "link", "published"
+    )
 
 
 def news_insert_new(spark: SparkSession, base: str) -> DataFrame:

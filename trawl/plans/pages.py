@@ -26,6 +26,12 @@ from trawl.operators.links import (
 from trawl.session import scratch_path
 from trawl.sources import pages as page_source, tables
 from trawl.sources.pages import latest_pages, pages_of_profiles, usable_captures, with_sites
+from trawl.plans import sql_text
+
+# Results stated in SQL over the raw tables (DuckDB dialect).
+CAPTURE_VALIDATION_SQL = sql_text("capture_validation")
+CAPTURE_FIRST_SUCCESS_SQL = sql_text("capture_first_success")
+SITE_DISPATCH_SQL = sql_text("site_dispatch")
 
 FIRST_LINKS = 5
 CHAIN_CAP = 5

@@ -24,6 +24,11 @@ from trawl.operators.merge import upsert
 from trawl.session import scratch_path
 from trawl.sources import sinks, tables
 from trawl.sources.pages import latest_pages, pages_of_profiles, usable_captures
+from trawl.plans import sql_text
+
+# Results stated in SQL over the raw tables (DuckDB dialect).
+MEDIA_DOWNLOADS_SQL = sql_text("media_downloads")
+MEDIA_PATHS_SQL = sql_text("media_paths")
 
 RECORD_COLUMNS = ["link", "product_id", "name", "price", "parameters", "images"]
 AD_COLUMNS = ["ad_id", "name", "price", "photos"]
