@@ -285,11 +285,17 @@ def detail_salaries(spark: SparkSession, base: str) -> DataFrame:
     return detail_records(pages).select("page_id", "salary_min", "salary_max", "currency", "salary_kind")
 
 
+# Parameters a board adds to detail URLs to track the search that led there:
+# the listing link and the fetched page URL differ only in these.
+MATCH_DROP_PARAMS = ("from", "query", "search_id")
+
+
 def crawl_details(spark: SparkSession, base: str) -> DataFrame:
     """Listing chains without a cap -> detail links -> detail records.
 
-    Links and pages are matched on their cleaned, normalised URL (tracking
-    parameters removed on both sides).  One row per (site label, link).
+    Links and pages are matched on their normalised URL with the tracking
+    parameters removed on both sides; the link reported drops 'from' and
+    'query'.  One row per (site label, link).
     """
     chains, pages = listing_chain_pages(spark, base, max_pages=None, second_next_on_b=True)
     listing = join_small(pages, chains.select("page_id").distinct(), "page_id", "left_semi")
@@ -297,8 +303,9 @@ def crawl_details(spark: SparkSession, base: str) -> DataFrame:
         extract(P.DETAIL_LINKS, F.col("html"), F.col("url"), F.col("profile")).alias("d")
     ).select(F.explode("d.links").alias("raw_link")).where(F.col("raw_link").isNotNull())
     found = found.select(canonical_url(normalize_url(F.col("raw_link"))).alias("link")).distinct()
-    latest = latest_pages(pages.withColumn("norm_url", canonical_url(F.col("norm_url"))))
-    targets = found.join(latest.select(F.col("norm_url").alias("link"), "page_id"), "link")
+    found = found.withColumn("match_url", canonical_url(F.col("link"), MATCH_DROP_PARAMS))
+    latest = latest_pages(pages.withColumn("norm_url", canonical_url(F.col("norm_url"), MATCH_DROP_PARAMS)))
+    targets = found.join(latest.select(F.col("norm_url").alias("match_url"), "page_id"), "match_url").drop("match_url")
     details = detail_records(join_small(pages, targets.select("page_id"), "page_id", "left_semi"))
     out = targets.join(details, "page_id").select(
         "title", "salary_min", "salary_max", "currency", "salary_kind", "link", F.col("label").alias("site")
