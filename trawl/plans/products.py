@@ -18,10 +18,10 @@ from trawl.functions.values import parse_price, zip_attributes
 from trawl.operators.crawl import chain_nodes, pagination_chains
 from trawl.operators.extract import extract, spread
 from trawl.operators.joins import first_per_key, join_small
-from trawl.operators.loading import Loader, load_fields
+from trawl.operators.loading import Loader, load_fields, run_stages
 from trawl.operators.media import attach_media, first_downloads, media_path
 from trawl.operators.merge import upsert
-from trawl.session import scratch_path
+from trawl.session import cut_lineage, scratch_path
 from trawl.sources import sinks, tables
 from trawl.sources.pages import latest_pages, pages_of_profiles, usable_captures
 from trawl.plans import sql_text
@@ -123,36 +123,54 @@ def product_listing_links(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def crawl_products(spark: SparkSession, base: str) -> DataFrame:
-    """Shop seeds -> search chains (no cap) -> product links -> records with images."""
+def crawl_product_records(spark: SparkSession, base: str) -> DataFrame:
+    """Shop seeds -> search chains (no cap) -> product links -> product records.
+
+    Each search page is parsed once for both its next link and its product
+    links; that narrow result is checkpointed because the chain loop and
+    the link step both read it.
+    """
     pages = _shop_pages(spark, base)
     latest = latest_pages(pages)
     current = pages.join(latest.select("page_id"), "page_id", "left_semi")
     search = current.where(url_query(F.col("url")).rlike(r"(^|&)q="))
-    per_page = spread(search).select(
-        "page_id", "host",
-        extract({"x": P.NEXT_LINK[P.CATALOG]}, F.col("html"), F.col("url")).alias("n"),
-        extract({"x": P.PRODUCT_LINKS}, F.col("html"), F.col("url")).alias("l"),
-    ).dropDuplicates(["page_id"])
+    per_page = cut_lineage(
+        spread(search)
+        .select("page_id", "host", extract({"x": P.CATALOG_SEARCH}, F.col("html"), F.col("url")).alias("s"))
+        .dropDuplicates(["page_id"])
+        .select("page_id", "host", "s.next_url", "s.links")
+    )
     seeds = tables.seeds(spark, base).where(F.col("site") == "shop").select(F.col("url").alias("seed_url")).distinct()
-    chains = pagination_chains(seeds, chain_nodes(latest, per_page.select("page_id", "n.next_url")), None)
+    chains = pagination_chains(seeds, chain_nodes(latest, per_page.select("page_id", "next_url")), None)
     reached = per_page.join(chains.select("page_id").distinct(), "page_id", "left_semi")
-    links = reached.select("host", F.explode("l.links").alias("link")).where(
+    links = reached.select("host", F.explode("links").alias("link")).where(
         host_in_domain(url_host(F.col("link")), F.col("host"))
     )
     targets = links.select(normalize_url(F.col("link")).alias("norm_url")).distinct()
     products = product_pages(pages).join(targets, "norm_url", "left_semi")
-    return records_with_images(product_records(products), tables.media_fetches(spark, base))
+    return product_records(products)
 
 
 def product_crawl_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Crawl, then upsert into a new store snapshot; a rerun leaves it unchanged."""
-    records = crawl_products(spark, base).select(*RECORD_COLUMNS, "fetched_at", "page_id")
+    """Crawl, attach media (stage 200), upsert by link (stage 300) into a new snapshot.
+
+    The store is built, then the same crawl is merged into it again: the
+    second snapshot equals the first, as a rerun must leave it unchanged.
+    """
+    media = tables.media_fetches(spark, base)
+    records = cut_lineage(crawl_product_records(spark, base))
+    order = ["fetched_at", "page_id"]
+
+    def with_media(recs: DataFrame) -> DataFrame:
+        return records_with_images(recs, media)
+
+    def merge_into(existing: DataFrame | None):
+        return lambda recs: upsert(existing, recs.select(*RECORD_COLUMNS, *order), "link", order)
+
     first = scratch_path(spark, "product_store")
-    upsert(None, records, "link", ["fetched_at", "page_id"]).write.parquet(first)
-    stored = spark.read.parquet(first)
+    run_stages(records, [(300, merge_into(None)), (200, with_media)]).write.parquet(first)
     second = scratch_path(spark, "product_store")
-    upsert(stored, records, "link", ["fetched_at", "page_id"]).write.parquet(second)
+    run_stages(records, [(200, with_media), (300, merge_into(spark.read.parquet(first)))]).write.parquet(second)
     return spark.read.parquet(second).select(*RECORD_COLUMNS)
 
 
@@ -249,10 +267,10 @@ def ad_crawl_export(spark: SparkSession, base: str) -> DataFrame:
     recs = attach_media(recs, "page_id", "photo_urls", first_downloads(tables.media_fetches(spark, base)), "photos")
     ads = first_per_key(recs.select(ad_id(F.col("url")).alias("ad_id"), "name", "price", "photos", "page_id"),
                         "ad_id", ["page_id"], ["name", "price", "photos"]).select(*AD_COLUMNS)
-    run = scratch_path(spark, "ads_run")
-    ads.write.parquet(run)  # both sinks read the same fixed records
-    fixed = spark.read.parquet(run)
     store, csv = scratch_path(spark, "ads_store"), scratch_path(spark, "ads_csv")
-    fixed.write.mode("append").parquet(store)
-    sinks.export_csv(fixed, csv, AD_COLUMNS, mode="append")
+    sinks.write_fanout(
+        ads,
+        [lambda d: d.write.mode("append").parquet(store), lambda d: sinks.export_csv(d, csv, AD_COLUMNS, mode="append")],
+        scratch_path(spark, "ads_run"),
+    )
     return spark.read.parquet(store).select(*AD_COLUMNS)

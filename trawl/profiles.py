@@ -132,6 +132,9 @@ PRODUCT_PAGE = Extraction(fields={
     "image_urls": Field(_sel(step("source", contains={"media": "only screen and (min-width: 768px)"})), "@srcset", pick=None),
 })
 
+# Catalog search pages: the next-page link and the product links, in one pass.
+CATALOG_SEARCH = Extraction(fields={**NEXT_LINK[CATALOG].fields, **PRODUCT_LINKS.fields})
+
 # Every match of the product page fields, for configurable loading.
 PRODUCT_MATCHES = Extraction(fields={
     "name": Field(_sel(step("h1", equals={"slot": "title"})), "own", pick=None),

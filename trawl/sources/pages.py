@@ -92,9 +92,10 @@ def validate_captures(captures: DataFrame, sites: DataFrame) -> DataFrame:
 
     Reasons in order: bad_url (no http/https scheme or no host), status
     (not 200), no_body (null or empty html), unknown_host (not in sites).
-    Quarantined rows keep all their values.
+    Quarantined rows keep all their values; ``site`` is the host's site
+    code (null for unknown hosts).
     """
-    known = sites.select(F.col("host").alias("_known")).distinct()
+    known = sites.select(F.col("host").alias("_known"), "site").dropDuplicates(["_known"])
     rows = captures.dropDuplicates(["page_id"]).withColumn("_host", url_host(F.col("url")))
     rows = join_small(rows, known, F.col("_host") == F.col("_known"), "left")
     scheme = url_scheme(F.col("url"))
@@ -108,8 +109,15 @@ def validate_captures(captures: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def split_captures(validated: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Write valid captures to the page table and the rest, with reasons, apart."""
-    validated.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(valid_path)
+    """Write valid captures to the page table and the rest, with reasons, apart.
+
+    The page table is partitioned by site, so an extraction job for one
+    site reads only that site's folder.  Rows are not shuffled by site (one
+    site may hold most pages); each task sorts its rows to write one file
+    per site at a time.
+    """
+    valid = validated.where("valid").drop("valid", "reason")
+    valid.sortWithinPartitions("site").write.mode("overwrite").partitionBy("site").parquet(valid_path)
     validated.where("NOT valid").write.mode("overwrite").parquet(quarantine_path)
 
 
