@@ -60,3 +60,15 @@ def test_domain_ids_keys(spark):
     ).first()
     assert (r["in"], r["out"], r.ia, r.ib, r.k, r.nk) == (True, False, 12345, 777, "hhru12345", None)
     assert r.c == "https://x.example/v/1?id=2#f" and r.c2 == "https://x.example/v/1"
+
+
+def test_resolve_url_and_source_label(spark):
+    from trawl.functions.urls import resolve_url, source_label
+
+    df = spark.createDataFrame(
+        [(" https://news.example/a/b/ ", "../c?x=1#f", "Ньюс"), ("https://news.example/", None, None), ("https://n.example/", "//cdn.example/i.png", None)],
+        "base string, href string, origin string",
+    )
+    rows = df.select(resolve_url(F.col("base"), F.col("href")).alias("u"), source_label(F.col("base"), F.col("origin")).alias("s")).collect()
+    assert [r.u for r in rows] == ["https://news.example/a/c?x=1#f", None, "https://cdn.example/i.png"]
+    assert [r.s for r in rows] == ["news.example / Ньюс", "news.example", "n.example"]

@@ -7,7 +7,10 @@ keeps the host's case.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from urllib.parse import urljoin
+
+import pandas as pd
+from pyspark.sql import Column, functions as F, types as T
 
 from trawl.functions.text import strip_all
 
@@ -131,3 +134,41 @@ def seed_url(site: Column, keyword: Column, templates=None) -> Column:
     for code, (prefix, suffix) in templates.items():
         out = F.when(site == code, F.concat(F.lit(prefix), q, F.lit(suffix))).otherwise(out)
     return out
+
+
+def join_url(base: str | None, href: str | None) -> str | None:
+    """RFC 3986 resolution of ``href`` against ``base`` (trimmed); None if it fails."""
+    if href is None:
+        return None
+    try:
+        return urljoin((base or "").strip(), href)
+    except ValueError:
+        return None
+
+
+@F.pandas_udf(T.StringType())
+def _resolve_batch(base: pd.Series, href: pd.Series) -> pd.Series:
+    return pd.Series([join_url(b, h) for b, h in zip(base, href)], dtype=object)
+
+
+def resolve_url(base: Column, href: Column) -> Column:
+    """Absolute URL of a relative link, Arrow-batched (Spark has no built-in).
+
+    Extraction resolves links inside its own UDF pass; use this for links
+    that are already columns.
+    """
+    from trawl.session import ship_package
+
+    ship_package()
+    return _resolve_batch(base, href)
+
+
+AGGREGATED_SEPARATOR = " / "
+
+
+def source_label(url_or_host: Column, origin: Column | None = None, is_host: bool = False) -> Column:
+    """Full host name of a page, or 'host / origin' for aggregated items with an origin."""
+    host = url_or_host if is_host else url_host(url_or_host)
+    if origin is None:
+        return host
+    return F.when(origin.isNotNull(), F.concat(host, F.lit(AGGREGATED_SEPARATOR), origin)).otherwise(host)

@@ -15,12 +15,11 @@ be applied in one pass, chosen per row by a profile column.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from urllib.parse import urljoin
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from trawl.functions import dom
+from trawl.functions.urls import join_url
 from trawl.session import ship_package
 
 
@@ -54,14 +53,7 @@ class Extraction:
     card: tuple | None = None
 
 
-def resolve_link(base: str | None, href: str | None) -> str | None:
-    """RFC 3986 resolution of ``href`` against ``base``; None if it fails."""
-    if href is None:
-        return None
-    try:
-        return urljoin((base or "").strip(), href)
-    except ValueError:
-        return None
+resolve_link = join_url
 
 
 def _read_field(scope: dom.Element, spec: Field, base: str | None):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from trawl import profiles as P
 from trawl.functions.dates import iso_date, relative_date
 from trawl.functions.text import clean_text, strip_all
-from trawl.functions.urls import url_path
+from trawl.functions.urls import source_label, url_path
 from trawl.operators.extract import explode_cards, extract, spread
 from trawl.operators.joins import first_per_key
 from trawl.operators.links import follow_links
@@ -80,7 +80,7 @@ def card_records(pages: DataFrame) -> DataFrame:
         "pos",
         "fetched_at",
         "host",
-        F.when(origin.isNotNull(), F.concat(F.col("host"), F.lit(" / "), origin)).otherwise(F.col("host")).alias("source"),
+        source_label(F.col("host"), origin, is_host=True).alias("source"),
         origin.alias("origin"),
         clean_text(F.col("title")).alias("title"),
         F.col("link"),

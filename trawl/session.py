@@ -71,10 +71,11 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
-    """Make this package importable in Python workers (once per context).
+    """Make this package importable in local-mode Python workers (once per context).
 
-    The package folder is zipped on the driver and handed to
-    ``SparkContext.addPyFile``, which distributes it to every executor.
+    In local mode the package folder is zipped and handed to
+    ``SparkContext.addPyFile``.  On a cluster nothing is written here: the
+    package is submitted with ``--py-files`` or installed on the executors.
     """
     import os
     import zipfile
@@ -83,6 +84,8 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if spark is None:
         return
     sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
     ident = sc.applicationId
     if ident in _SHIPPED:
         return
