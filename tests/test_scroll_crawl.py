@@ -85,3 +85,24 @@ def test_shortest_depths_matches_bfs(spark):
     s = spark.createDataFrame([(x,) for x in seeds], "url string")
     got = sorted(tuple(r) for r in shortest_depths(s, e).collect())
     assert got == _bfs(seeds, edges)
+
+
+def test_previous_row_across_buckets(spark):
+    import random
+
+    from trawl.operators.ordering import with_previous
+
+    rng = random.Random(3)
+    rows = []
+    for key in range(3):
+        steps = sorted(rng.sample(range(200), 60 if key else 120))  # gaps, uneven groups
+        rows += [(key, s, f"v{key}-{s}") for s in steps]
+    df = spark.createDataFrame(rows, "k int, s int, v string")
+    got = {(r.k, r.s): r.prev_v for r in with_previous(df, "k", "s", ["v"], bucket_width=7).collect()}
+    want = {}
+    for key in range(3):
+        prev = None
+        for k, s, v in sorted(r for r in rows if r[0] == key):
+            want[(k, s)] = prev
+            prev = v
+    assert got == want

@@ -1,19 +1,22 @@
 """Infinitely scrolling lists, captured as one link snapshot per scroll step.
 
-Windows are partitioned by session: a session's rows are its scroll steps,
-bounded by how long one browser kept scrolling, so no partition grows with
-the table.
+Each snapshot is compared with its predecessor in step order.  The
+predecessor comes from :func:`~trawl.operators.ordering.with_previous`,
+which never puts a whole session in one task, so one very long session
+does not become the job.  Per-session stop steps are partial aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from trawl.operators.ordering import with_previous
 
 
 def _ordered(snapshots: DataFrame, kind: str) -> DataFrame:
     rows = snapshots.where(F.col("list_kind") == kind).dropDuplicates(["session_id", "step"])
-    w = Window.partitionBy("session_id").orderBy("step")
-    return rows.withColumn("prev_links", F.lag("links").over(w))
+    rows = rows.select("session_id", "step", "links")
+    return with_previous(rows, "session_id", "step", ["links"])
 
 
 def window_links(snapshots: DataFrame) -> DataFrame:
