@@ -106,7 +106,9 @@ def uncaptured(kept_links: DataFrame, captures: DataFrame) -> DataFrame:
         .distinct()
     )
     keyed = kept_links.withColumn("_u", drop_fragment(normalize_url(F.col("url"))))
-    missing = keyed.join(known, "_u", "left_anti")
-    return missing.groupBy(F.col("_u").alias("url")).agg(
+    # one row per URL before the anti-join: a URL linked from every page is
+    # reduced map-side instead of skewing the join
+    per_url = keyed.where(F.col("_u").isNotNull()).groupBy("_u").agg(
         F.count_distinct("page_id").alias("sources"), F.min("fetched_at").alias("first_seen")
     )
+    return per_url.join(known, "_u", "left_anti").select(F.col("_u").alias("url"), "sources", "first_seen")
