@@ -36,7 +36,7 @@ def message_records(pages: DataFrame) -> DataFrame:
     return rows.select(
         "page_id",
         "url",
-        format_sender(strip_all(F.col("m.name")), F.col("m.email")).alias("sender"),
+        format_sender(F.nullif(strip_all(F.col("m.name")), F.lit("")), F.col("m.email")).alias("sender"),
         raw_date.alias("raw"),
         expand_day_words(raw_date, F.to_date(F.lit(AS_OF))).alias("date_text"),
         strip_all(F.col("m.subject")).alias("subject"),
