@@ -108,3 +108,17 @@ def test_field_loaders_and_stages(spark):
     order = []
     staged = run_stages(df, [(300, lambda d: (order.append(300), d)[1]), (200, lambda d: (order.append(200), d)[1])])
     assert order == [200, 300] and staged.count() == 1
+
+
+def test_media_store_round_trip(spark, scratch):
+    from trawl.sources.sinks import read_media, write_media
+
+    rows = [(f"https://img.example/up/{f}/{f}_{i}.jpg", f"{f}/{f}_{i}.jpg", str(f), bytes([i, f % 251]))
+            for f in (5, 77, 900) for i in range(3)]
+    df = spark.createDataFrame(rows, "url string, path string, folder string, content binary")
+    path = scratch("media")
+    write_media(df, path, "folder", buckets=4)
+    back = sorted(tuple(r) for r in read_media(spark, path).select("url", "path", "folder", "content").collect())
+    assert back == sorted((u, p, f, c) for u, p, f, c in rows)
+    one = read_media(spark, path, folder="77", buckets=4).select("url").collect()
+    assert sorted(r.url for r in one) == [f"https://img.example/up/77/77_{i}.jpg" for i in range(3)]

@@ -186,15 +186,14 @@ def media_paths(spark: SparkSession, base: str) -> DataFrame:
 
 
 def media_store(spark: SparkSession, base: str) -> DataFrame:
-    """Bytes of every successful download once, written partitioned by folder."""
+    """Bytes of every successful download once, stored grouped by product folder."""
     d = first_downloads(tables.media_fetches(spark, base), with_content=True).where(F.col("checksum").isNotNull())
     rows = d.select(
         "url", media_path(F.col("url")).getField("path").alias("path"), "checksum", "size", "content"
     ).withColumn("folder", F.substring_index(F.col("path"), "/", 1))
     path = scratch_path(spark, "media_store")
     sinks.write_media(rows, path, "folder")
-    schema = "url string, path string, checksum string, size bigint, content binary, folder string"
-    return spark.read.schema(schema).parquet(path).select("url", "path", "folder", "checksum", "size", "content")
+    return sinks.read_media(spark, path).select("url", "path", "folder", "checksum", "size", "content")
 
 
 def product_prices(spark: SparkSession, base: str) -> DataFrame:
