@@ -261,7 +261,7 @@ def ad_crawl_export(spark: SparkSession, base: str) -> DataFrame:
     links = found.select("host", F.explode("l.links").alias("link")).where(
         host_in_domain(url_host(F.col("link")), F.col("host"))
     ).select(normalize_url(F.col("link")).alias("norm_url")).distinct()
-    targets = latest.join(links, "norm_url").select("page_id")
+    targets = cut_lineage(latest.join(links, "norm_url").select("page_id"))  # read by the size check and the join
     recs = ad_records(join_small(pages, targets, "page_id", "left_semi"))
     recs = attach_media(recs, "page_id", "photo_urls", first_downloads(tables.media_fetches(spark, base)), "photos")
     ads = first_per_key(recs.select(ad_id(F.col("url")).alias("ad_id"), "name", "price", "photos", "page_id"),

@@ -305,7 +305,11 @@ def crawl_details(spark: SparkSession, base: str) -> DataFrame:
     found = found.select(canonical_url(normalize_url(F.col("raw_link"))).alias("link")).distinct()
     found = found.withColumn("match_url", canonical_url(F.col("link"), MATCH_DROP_PARAMS))
     latest = latest_pages(pages.withColumn("norm_url", canonical_url(F.col("norm_url"), MATCH_DROP_PARAMS)))
-    targets = found.join(latest.select(F.col("norm_url").alias("match_url"), "page_id"), "match_url").drop("match_url")
+    # narrow (link, page_id) pairs, fixed once: both the size check and the
+    # joins below read them, and they come out of an extraction pass
+    targets = cut_lineage(
+        found.join(latest.select(F.col("norm_url").alias("match_url"), "page_id"), "match_url").drop("match_url")
+    )
     details = detail_records(join_small(pages, targets.select("page_id"), "page_id", "left_semi"))
     out = targets.join(details, "page_id").select(
         "title", "salary_min", "salary_max", "currency", "salary_kind", "link", F.col("label").alias("site")
