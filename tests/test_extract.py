@@ -65,3 +65,17 @@ def test_links_resolve_against_page(spark):
                                   "page_id bigint, url string, html string")
     got = pages.select(links(F.col("html"), F.col("url")).alias("l")).first().l
     assert [(x.href, x.url) for x in got] == [("../b#x", "https://news.example/b#x"), ("/s.css", "https://news.example/s.css")]
+
+
+def test_nested_cards_in_one_parse(spark):
+    spec = Extraction(fields={
+        "next": Field((step("a", equals={"rel": "next"}),), "@href", resolve=True),
+        "cards": Extraction(card=(step("li", cls="card"),), fields={"title": Field((step("a"),))}),
+    })
+    html = BROKEN + '<a rel="next" href="?p=2">next</a>'
+    pages = spark.createDataFrame([(1, "https://jobs.example/list?p=1", html), (2, "https://jobs.example/x", None)],
+                                  "page_id bigint, url string, html string")
+    got = {r.page_id: r.x for r in pages.select("page_id", extract({"x": spec}, F.col("html"), F.col("url")).alias("x")).collect()}
+    assert got[1].next == "https://jobs.example/list?p=2"
+    assert [c.title for c in got[1].cards] == ["One", "Two"]
+    assert got[2].next is None and got[2].cards == []

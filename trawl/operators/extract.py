@@ -49,6 +49,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Extraction:
+    """Fields to read from a page, or from each card of it.
+
+    ``fields`` maps an output name to a :class:`Field`, or to a nested card
+    :class:`Extraction` whose cards are looked up inside the enclosing
+    scope (giving an array of structs), so one parse can return page-level
+    values and card lists together.
+    """
+
     fields: dict = field(default_factory=dict)
     card: tuple | None = None
 
@@ -75,18 +83,26 @@ def _read_field(scope: dom.Element, spec: Field, base: str | None):
     return values[0] if values else None
 
 
-def _extract_one(html: str | None, base: str | None, spec: Extraction):
-    root = dom.parse_html(html)
+def _read_scope(scope: dom.Element, spec: Extraction, base: str | None):
+    def row(el):
+        return {
+            name: _read_scope(el, f, base) if isinstance(f, Extraction) else _read_field(el, f, base)
+            for name, f in spec.fields.items()
+        }
+
     if spec.card is None:
-        return {name: _read_field(root, f, base) for name, f in spec.fields.items()}
-    return [
-        {name: _read_field(card, f, base) for name, f in spec.fields.items()}
-        for card in dom.select(root, spec.card)
-    ]
+        return row(scope)
+    return [row(card) for card in dom.select(scope, spec.card)]
+
+
+def _extract_one(html: str | None, base: str | None, spec: Extraction):
+    return _read_scope(dom.parse_html(html), spec, base)
 
 
 def _result_type(spec: Extraction) -> T.DataType:
-    row = T.StructType([T.StructField(n, f.spark_type()) for n, f in spec.fields.items()])
+    row = T.StructType(
+        [T.StructField(n, _result_type(f) if isinstance(f, Extraction) else f.spark_type()) for n, f in spec.fields.items()]
+    )
     return row if spec.card is None else T.ArrayType(row)
 
 

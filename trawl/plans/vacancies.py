@@ -41,6 +41,9 @@ STORE_COLUMNS = [
 ]
 
 
+PAGE_COLUMNS = ["page_id", "url", "fetched_at", "host", "site", "profile", "key_prefix", "label"]
+
+
 def listing_cards(pages: DataFrame) -> DataFrame:
     """Cards of listing pages (rows of usable board captures with site info).
 
@@ -48,10 +51,14 @@ def listing_cards(pages: DataFrame) -> DataFrame:
     extracted arrays, never on the HTML.
     """
     per_page = spread(pages).select(
-        "page_id", "url", "fetched_at", "host", "site", "profile", "key_prefix",
-        extract(P.LISTING_CARDS, F.col("html"), F.col("url"), F.col("profile")).alias("cards"),
+        *PAGE_COLUMNS, extract(P.LISTING_CARDS, F.col("html"), F.col("url"), F.col("profile")).alias("cards"),
     ).dropDuplicates(["page_id"])
-    cards = explode_cards(per_page, "cards")
+    return cards_of(per_page)
+
+
+def cards_of(per_page: DataFrame) -> DataFrame:
+    """One cleaned row per card of pages carrying a ``cards`` array."""
+    cards = explode_cards(per_page.select(*PAGE_COLUMNS, "cards"), "cards")
     return cards.select(
         "page_id", "pos", "url", "fetched_at", "host", "site", "profile", "key_prefix",
         F.col("title").alias("raw_title"),
@@ -161,32 +168,48 @@ def _board_seeds(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def parsed_listing_pages(pages: DataFrame, specs: dict) -> DataFrame:
+    """Listing pages parsed once: next link, cards and detail links per page.
+
+    The result is narrow (no HTML) and checkpointed, because the chain loop
+    and the card and link steps all read it.
+    """
+    return cut_lineage(
+        spread(pages)
+        .select(*PAGE_COLUMNS, extract(specs, F.col("html"), F.col("url"), F.col("profile")).alias("x"))
+        .dropDuplicates(["page_id"])
+        .select(*PAGE_COLUMNS, "x.next_url", "x.cards", "x.detail_links")
+    )
+
+
 def listing_chain_pages(spark: SparkSession, base: str, max_pages: int | None = LISTING_PAGE_CAP,
-                        second_next_on_b: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Listing pages reached from the boards' seeds, and the board page table.
+                        second_next_on_b: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Listing pages reached from the boards' seeds.
 
-    Returns (chains, pages): chains as :func:`pagination_chains`; pages are
-    usable board captures with site info (HTML included, not yet parsed).
+    Returns (chains, parsed, pages): chains as :func:`pagination_chains`;
+    parsed holds the current listing pages parsed once
+    (:func:`parsed_listing_pages`); pages are all usable board captures
+    with site info, HTML included.
     """
     captures = tables.captures(spark, base)
     sites = tables.sites(spark, base)
     pages = pages_of_profiles(spark, captures, sites, list(BOARDS))
     latest = latest_pages(pages)
-    next_specs = dict(P.NEXT_LINK)
-    if second_next_on_b:
-        next_specs[P.BOARD_B] = P.NEXT_LINK_SECOND_B
-    candidates = pages.join(latest.select("page_id"), "page_id", "left_semi")
-    nxt = spread(candidates).select(
-        "page_id", extract({b: next_specs[b] for b in BOARDS}, F.col("html"), F.col("url"), F.col("profile")).alias("n")
-    ).select("page_id", "n.next_url").dropDuplicates(["page_id"])
-    chains = pagination_chains(_board_seeds(spark, base), chain_nodes(latest, nxt), max_pages)
-    return chains, pages
+    specs = P.LISTING_PAGE_SECOND_NEXT if second_next_on_b else P.LISTING_PAGE
+    current = pages.join(latest.select("page_id"), "page_id", "left_semi")
+    parsed = parsed_listing_pages(current, specs)
+    chains = pagination_chains(_board_seeds(spark, base), chain_nodes(latest, parsed.select("page_id", "next_url")), max_pages)
+    return chains, parsed, pages
 
 
-def _reached_cards(chains: DataFrame, pages: DataFrame) -> DataFrame:
-    """Cards of the reached pages only; the reached set is at most cap x seeds rows."""
-    reached = chains.select("page_id").distinct()
-    return vacancy_records(listing_cards(join_small(pages, reached, "page_id", "left_semi")))
+def _reached(chains: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Parsed pages that some chain reached (both inputs are narrow)."""
+    return parsed.join(chains.select("page_id").distinct(), "page_id", "left_semi")
+
+
+def _reached_cards(chains: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Card records of the reached pages only."""
+    return vacancy_records(cards_of(_reached(chains, parsed)))
 
 
 def ingest_listings(spark: SparkSession, base: str, store_path: str) -> DataFrame:
@@ -195,8 +218,8 @@ def ingest_listings(spark: SparkSession, base: str, store_path: str) -> DataFram
     Seeds are followed for at most five pages; unseen keys are appended to
     the store (partitioned by site); a rerun appends nothing.
     """
-    chains, pages = listing_chain_pages(spark, base)
-    records = _reached_cards(chains, pages).where(F.col("key").isNotNull())
+    chains, parsed, _ = listing_chain_pages(spark, base)
+    records = _reached_cards(chains, parsed).where(F.col("key").isNotNull())
     incoming = records.select(
         *STORE_COLUMNS, "site", ingested_at(F.to_timestamp(F.lit(AS_OF))).alias("ingested_at"),
         "fetched_at", "page_id", "pos",
@@ -236,8 +259,8 @@ def vacancy_salary_query(spark: SparkSession, base: str) -> DataFrame:
 
 def vacancy_flat_export(spark: SparkSession, base: str) -> DataFrame:
     """All cards of the reached listing pages, repeats kept, exported to CSV."""
-    chains, pages = listing_chain_pages(spark, base)
-    rows = _reached_cards(chains, pages).select(
+    chains, parsed, _ = listing_chain_pages(spark, base)
+    rows = _reached_cards(chains, parsed).select(
         "title", "salary_min", "salary_max", "currency", "link", "employer", F.col("host").alias("site")
     )
     cols = ["title", "salary_min", "salary_max", "currency", "link", "employer", "site"]
@@ -297,11 +320,10 @@ def crawl_details(spark: SparkSession, base: str) -> DataFrame:
     parameters removed on both sides; the link reported drops 'from' and
     'query'.  One row per (site label, link).
     """
-    chains, pages = listing_chain_pages(spark, base, max_pages=None, second_next_on_b=True)
-    listing = join_small(pages, chains.select("page_id").distinct(), "page_id", "left_semi")
-    found = spread(listing).select(
-        extract(P.DETAIL_LINKS, F.col("html"), F.col("url"), F.col("profile")).alias("d")
-    ).select(F.explode("d.links").alias("raw_link")).where(F.col("raw_link").isNotNull())
+    chains, parsed, pages = listing_chain_pages(spark, base, max_pages=None, second_next_on_b=True)
+    found = _reached(chains, parsed).select(F.explode("detail_links").alias("raw_link")).where(
+        F.col("raw_link").isNotNull()
+    )
     found = found.select(canonical_url(normalize_url(F.col("raw_link"))).alias("link")).distinct()
     found = found.withColumn("match_url", canonical_url(F.col("link"), MATCH_DROP_PARAMS))
     latest = latest_pages(pages.withColumn("norm_url", canonical_url(F.col("norm_url"), MATCH_DROP_PARAMS)))

@@ -87,9 +87,25 @@ NEXT_LINK = {
         _sel(step("a", contains={"aria-label": "Следующая страница"})), "@href", resolve=True)}),
 }
 
+# A listing page in one parse: next link, cards and detail links.
+LISTING_PAGE = {
+    board: Extraction(fields={
+        "next_url": NEXT_LINK[board].fields["next_url"],
+        "cards": LISTING_CARDS[board],
+        "detail_links": DETAIL_LINKS[board].fields["links"],
+    })
+    for board in (BOARD_A, BOARD_B)
+}
+
 # Board b prints its pager twice; the detail crawl follows the second copy.
 NEXT_LINK_SECOND_B = Extraction(fields={"next_url": Field(_sel(step("a", equals={"rel": "next"})), "@href", pick=2, resolve=True)})
 
+# The detail crawl reads board b's second pager copy.
+LISTING_PAGE_SECOND_NEXT = {
+    BOARD_A: LISTING_PAGE[BOARD_A],
+    BOARD_B: Extraction(fields={**LISTING_PAGE[BOARD_B].fields, "next_url": NEXT_LINK_SECOND_B.fields["next_url"]}),
+}
+
 # --- news ------------------------------------------------------------------------
 
 # Every a element's raw href and the same href resolved, position by position.
