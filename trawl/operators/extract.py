@@ -109,33 +109,42 @@ def _result_type(spec: Extraction) -> T.DataType:
 def extract(specs: dict, html: Column, url: Column, profile: Column | None = None) -> Column:
     """Column holding the extraction of each page.
 
-    ``specs`` maps a profile name to an :class:`Extraction`; all must share
-    field names, types and card-ness.  With one spec, ``profile`` may be
-    omitted.  Pages whose profile has no spec give null.  A struct results
-    for page-level extractions, an array of structs for card extractions.
+    ``specs`` maps a profile name to an :class:`Extraction`.  Card
+    extractions must all share one result type.  Page-level extractions
+    may differ: the result struct holds every field of every spec (a name
+    used twice must keep its type), and fields a page's spec lacks are
+    null, so pages of several kinds are parsed in one pass.  With one
+    spec, ``profile`` may be omitted.  Pages whose profile has no spec give
+    null fields.
     """
     ship_package()
     specs = dict(specs)
     first = next(iter(specs.values()))
-    rtype = _result_type(first)
-    for spec in specs.values():
-        if _result_type(spec) != rtype:
-            raise ValueError("extraction specs must share one result type")
+    if first.card is None and all(spec.card is None for spec in specs.values()):
+        merged: dict = {}
+        for spec in specs.values():
+            for f in _result_type(spec).fields:
+                if merged.setdefault(f.name, f.dataType) != f.dataType:
+                    raise ValueError(f"field {f.name!r} has two types across extraction specs")
+        rtype = T.StructType([T.StructField(n, t) for n, t in merged.items()])
+    else:
+        rtype = _result_type(first)
+        for spec in specs.values():
+            if _result_type(spec) != rtype:
+                raise ValueError("card extraction specs must share one result type")
     only = first if len(specs) == 1 else None
 
     if first.card is None:
+        names = [f.name for f in rtype.fields]
 
         @F.pandas_udf(rtype)
         def run_fields(h: pd.Series, u: pd.Series, p: pd.Series) -> pd.DataFrame:
             rows = []
             for html_, url_, prof in zip(h, u, p):
                 spec = only or specs.get(prof)
-                rows.append(
-                    _extract_one(html_, url_, spec)
-                    if spec is not None
-                    else {n: None for n in first.fields}
-                )
-            return pd.DataFrame(rows, columns=list(first.fields))
+                got = _extract_one(html_, url_, spec) if spec is not None else {}
+                rows.append([got.get(n) for n in names])
+            return pd.DataFrame(rows, columns=names, dtype=object)
 
         udf = run_fields
     else:

@@ -16,7 +16,7 @@ from trawl.functions.urls import source_label, url_path
 from trawl.operators.extract import explode_cards, extract, spread
 from trawl.operators.joins import first_per_key
 from trawl.operators.links import follow_links
-from trawl.session import scratch_path
+from trawl.session import cut_lineage, scratch_path
 from trawl.sources import sinks, tables
 from trawl.sources.pages import pages_of_profiles
 
@@ -30,18 +30,34 @@ def _news_pages(spark: SparkSession, base: str, profiles) -> DataFrame:
     return pages_of_profiles(spark, tables.captures(spark, base), tables.sites(spark, base), list(profiles))
 
 
-def article_links(pages: DataFrame) -> DataFrame:
-    """Article links of portal pages: a-element hrefs kept by the portal's rule.
+PAGE_COLUMNS = ["page_id", "url", "host", "site", "profile", "fetched_at"]
+
+
+def parse_news(pages: DataFrame) -> DataFrame:
+    """Usable news captures parsed once each, by their profile.
+
+    Portal pages give every a-element href (raw and resolved) plus the
+    article title and datetime attribute; aggregator pages give their
+    cards.  The result is narrow; copies of a page_id are dropped on it.
+    """
+    return (
+        spread(pages)
+        .select(*PAGE_COLUMNS, extract(P.NEWS_PAGE, F.col("html"), F.col("url"), F.col("profile")).alias("x"))
+        .dropDuplicates(["page_id"])
+        .select(*PAGE_COLUMNS, "x.*")
+    )
+
+
+def links_of(parsed: DataFrame) -> DataFrame:
+    """Article links of parsed portal pages, by each portal's rule.
 
     news_a keeps hrefs with an eight-digit path segment; news_b keeps raw
     hrefs starting with '/news/'.  Kept hrefs are resolved against the page
     URL and deduplicated per page.
     """
-    hrefs = spread(pages).select(
-        "page_id", "url", "site", "fetched_at", extract({"x": P.ANCHOR_HREFS}, F.col("html"), F.col("url")).alias("a")
-    ).dropDuplicates(["page_id"])
-    rows = hrefs.select(
-        "page_id", "url", "site", "fetched_at", F.explode(F.arrays_zip("a.hrefs", "a.urls")).alias("h")
+    portal = parsed.where(F.col("profile").isin(*PORTALS))
+    rows = portal.select(
+        "page_id", "url", "site", "fetched_at", F.explode(F.arrays_zip("hrefs", "urls")).alias("h")
     ).select("page_id", "url", "site", "fetched_at", F.col("h.hrefs").alias("href"), F.col("h.urls").alias("link"))
     rows = rows.where(F.col("href").isNotNull())
     keep = ((F.col("site") == "news_a") & F.col("href").rlike(EIGHT_DIGIT_SEGMENT)) | (
@@ -50,30 +66,24 @@ def article_links(pages: DataFrame) -> DataFrame:
     return rows.where(keep).select("page_id", "site", "link", "fetched_at").dropDuplicates(["page_id", "link"])
 
 
-def article_records(pages: DataFrame) -> DataFrame:
-    """Source, title, link and date of portal article pages (not the front page)."""
-    articles = pages.where(url_path(F.col("url")) != "/")
-    per_page = spread(articles).select(
-        "page_id", "url", "host", "fetched_at",
-        extract({p: P.NEWS_ARTICLE[p] for p in PORTALS}, F.col("html"), F.col("url"), F.col("profile")).alias("a"),
-    ).dropDuplicates(["page_id"])
-    return per_page.select(
+def articles_of(parsed: DataFrame) -> DataFrame:
+    """Source, title, link and date of parsed portal article pages (not front pages)."""
+    articles = parsed.where(F.col("profile").isin(*PORTALS) & (url_path(F.col("url")) != "/"))
+    return articles.select(
         "page_id",
         F.col("host").alias("source"),
-        clean_text(F.col("a.title")).alias("title"),
+        clean_text(F.col("title")).alias("title"),
         strip_all(F.col("url")).alias("link"),
-        F.col("a.raw_date").alias("raw"),
-        iso_date(F.col("a.raw_date")).alias("published"),
+        F.col("raw_date").alias("raw"),
+        iso_date(F.col("raw_date")).alias("published"),
         "fetched_at",
     )
 
 
-def card_records(pages: DataFrame) -> DataFrame:
+def cards_of(parsed: DataFrame) -> DataFrame:
     """Aggregator cards with origin-qualified source; dates relative to capture day."""
-    per_page = spread(pages).select(
-        "page_id", "host", "fetched_at", extract({"x": P.NEWS_CARDS}, F.col("html"), F.col("url")).alias("cards")
-    ).dropDuplicates(["page_id"])
-    cards = explode_cards(per_page, "cards")
+    agg = parsed.where(F.col("profile") == P.NEWS_AGG).select("page_id", "host", "fetched_at", "cards")
+    cards = explode_cards(agg, "cards")
     origin = strip_all(F.col("origin"))
     return cards.select(
         "page_id",
@@ -89,6 +99,21 @@ def card_records(pages: DataFrame) -> DataFrame:
     )
 
 
+def article_links(pages: DataFrame) -> DataFrame:
+    """Article links of portal pages (usable captures with site info)."""
+    return links_of(parse_news(pages.where(F.col("profile").isin(*PORTALS))))
+
+
+def article_records(pages: DataFrame) -> DataFrame:
+    """Records of portal article pages; front pages are not parsed."""
+    return articles_of(parse_news(pages.where(F.col("profile").isin(*PORTALS) & (url_path(F.col("url")) != "/"))))
+
+
+def card_records(pages: DataFrame) -> DataFrame:
+    """Records of the cards on aggregator pages."""
+    return cards_of(parse_news(pages.where(F.col("profile") == P.NEWS_AGG)))
+
+
 def news_article_links(spark: SparkSession, base: str) -> DataFrame:
     """Article links on every portal capture, by each portal's rule."""
     return article_links(_news_pages(spark, base, PORTALS)).select("page_id", "site", "link")
@@ -132,18 +157,19 @@ def collect_news(spark: SparkSession, base: str) -> DataFrame:
     Columns: front_page_id, front_fetched_at, source, title, link, published.
     """
     captures = tables.captures(spark, base)
-    pages = _news_pages(spark, base, PORTALS + (P.NEWS_AGG,))
-    fronts = pages.where(url_path(F.col("url")) == "/")
-    links = article_links(fronts.where(F.col("profile").isin(*PORTALS)))
+    # every news page parsed once; the narrow result feeds links, articles and cards
+    parsed = cut_lineage(parse_news(_news_pages(spark, base, PORTALS + (P.NEWS_AGG,))))
+    fronts = parsed.where(url_path(F.col("url")) == "/")
+    links = links_of(fronts)
     targets = follow_links(links.select("page_id", "link", "fetched_at"), captures, "link")
-    articles = article_records(pages.where(F.col("profile").isin(*PORTALS)))
+    articles = articles_of(parsed)
     portal = targets.join(
         articles.select(F.col("page_id").alias("target_page_id"), "source", "title", "published"), "target_page_id"
     ).select(
         F.col("page_id").alias("front_page_id"), F.col("fetched_at").alias("front_fetched_at"),
         "source", "title", "link", "published",
     )
-    cards = card_records(fronts.where(F.col("profile") == P.NEWS_AGG)).select(
+    cards = cards_of(fronts).select(
         F.col("page_id").alias("front_page_id"), F.col("fetched_at").alias("front_fetched_at"),
         "source", "title", "link", "published",
     )

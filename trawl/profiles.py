@@ -135,6 +135,14 @@ NEWS_CARDS = Extraction(
     },
 )
 
+# Every news page in one parse: portal pages give their links and article
+# fields, aggregator pages their cards.
+NEWS_PAGE = {
+    NEWS_A: Extraction(fields={**ANCHOR_HREFS.fields, **NEWS_ARTICLE[NEWS_A].fields}),
+    NEWS_B: Extraction(fields={**ANCHOR_HREFS.fields, **NEWS_ARTICLE[NEWS_B].fields}),
+    NEWS_AGG: Extraction(fields={"cards": NEWS_CARDS}),
+}
+
 # --- products and ads -----------------------------------------------------------
 
 PRODUCT_LINKS = Extraction(fields={"links": Field(

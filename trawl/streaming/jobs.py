@@ -45,11 +45,9 @@ def vacancy_batch_records(batch: DataFrame, sites: DataFrame) -> DataFrame:
 def news_batch_records(batch: DataFrame, sites: DataFrame) -> DataFrame:
     """Portal article records (position 0) and aggregator cards of one batch."""
     pages = pages_of_profiles(batch.sparkSession, batch, sites, list(news.PORTALS) + [P.NEWS_AGG])
-    articles = news.article_records(pages.where(F.col("profile").isin(*news.PORTALS))).select(
-        *NEWS_COLUMNS, F.lit(0).alias("pos")
-    )
-    fronts = pages.where((F.col("profile") == P.NEWS_AGG))
-    cards = news.card_records(fronts).select(*NEWS_COLUMNS, "pos")
+    parsed = news.parse_news(pages)
+    articles = news.articles_of(parsed).select(*NEWS_COLUMNS, F.lit(0).alias("pos"))
+    cards = news.cards_of(parsed).select(*NEWS_COLUMNS, "pos")
     return articles.unionByName(cards).where(F.col("link").isNotNull())
 
 
