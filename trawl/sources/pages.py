@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from trawl.functions.urls import normalize_url, url_host, url_scheme
-from trawl.operators.joins import join_small
+from trawl.operators.joins import drop_copies, join_small
 
 
 def usable_condition(status: Column | None = None, html: Column | None = None) -> Column:
@@ -96,7 +96,7 @@ def validate_captures(captures: DataFrame, sites: DataFrame) -> DataFrame:
     code (null for unknown hosts).
     """
     known = sites.select(F.col("host").alias("_known"), "site").dropDuplicates(["_known"])
-    rows = captures.dropDuplicates(["page_id"]).withColumn("_host", url_host(F.col("url")))
+    rows = drop_copies(captures, "page_id").withColumn("_host", url_host(F.col("url")))
     rows = join_small(rows, known, F.col("_host") == F.col("_known"), "left")
     scheme = url_scheme(F.col("url"))
     reason = (
@@ -127,7 +127,7 @@ def first_success(captures: DataFrame) -> DataFrame:
     The success is the smallest (fetched_at, attempt, page_id) with status
     200.  attempts counts distinct page_ids, failures those not 200.
     """
-    rows = captures.dropDuplicates(["page_id"]).withColumn("nurl", normalize_url(F.col("url")))
+    rows = drop_copies(captures, "page_id").withColumn("nurl", normalize_url(F.col("url")))
     ok = F.col("status") == 200
     agg = rows.groupBy("nurl").agg(
         F.min_by(
