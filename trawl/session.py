@@ -19,6 +19,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # adaptive execution sizes shuffle partitions from runtime statistics;
+    # set spark.sql.shuffle.partitions to an upper bound for the largest stage
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # one scan task reads about this much of the capture log
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # one page per Arrow batch row; keep batches modest because pages are large
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
