@@ -48,11 +48,26 @@ def with_sites(df: DataFrame, sites: DataFrame, host_col: str = "host") -> DataF
 
 
 def pages_of_profiles(spark: SparkSession, captures: DataFrame, sites: DataFrame, profiles) -> DataFrame:
-    """Usable captures whose host maps to one of the given profiles."""
+    """Usable captures whose host maps to one of the given profiles.
+
+    On a page table partitioned by ``site`` (see :func:`build_page_table`)
+    only the folders of the matching sites are read.
+    """
     profiles = [profiles] if isinstance(profiles, str) else list(profiles)
+    if "site" in captures.columns:
+        captures = captures.where(F.col("site").isin(site_codes(sites, profiles))).drop("site")
     return with_sites(usable_captures(captures), sites).where(F.col("profile").isin(profiles))
 
 
+def site_codes(sites: DataFrame, profiles: list[str], max_rows: int = 10_000) -> list[str]:
+    """Site codes using the given profiles, read from the (small) site directory."""
+    codes = sites.where(F.col("profile").isin(profiles)).select("site").distinct()
+    rows = codes.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError("the site directory is too large to prune page folders by site")
+    return [r.site for r in rows]
+
+
 def latest_pages(usable: DataFrame) -> DataFrame:
     """Latest usable capture per normalised URL, on narrow columns only.
 
@@ -96,7 +111,7 @@ def validate_captures(captures: DataFrame, sites: DataFrame) -> DataFrame:
     code (null for unknown hosts).
     """
     known = sites.select(F.col("host").alias("_known"), "site").dropDuplicates(["_known"])
-    rows = drop_copies(captures, "page_id").withColumn("_host", url_host(F.col("url")))
+    rows = drop_copies(captures.drop("site"), "page_id").withColumn("_host", url_host(F.col("url")))
     rows = join_small(rows, known, F.col("_host") == F.col("_known"), "left")
     scheme = url_scheme(F.col("url"))
     reason = (
@@ -121,6 +136,25 @@ def split_captures(validated: DataFrame, valid_path: str, quarantine_path: str)
     validated.where("NOT valid").write.mode("overwrite").parquet(quarantine_path)
 
 
+def build_page_table(spark: SparkSession, base, out_dir: str) -> dict:
+    """Validate the capture log once and write the page table for later jobs.
+
+    Valid captures (one row per page_id) go to ``<out_dir>/captures.parquet``
+    partitioned by site; the rest, with reasons, to
+    ``<out_dir>/quarantine.parquet``.  Returns table locations with
+    ``captures`` pointing at the page table: passed to any job instead of a
+    base folder, it makes each job read only its own sites' pages.
+    """
+    from trawl.sources import tables
+
+    checked = validate_captures(tables.captures(spark, base), tables.sites(spark, base))
+    pages_path = f"{out_dir.rstrip('/')}/captures.parquet"
+    split_captures(checked, pages_path, f"{out_dir.rstrip('/')}/quarantine.parquet")
+    if isinstance(base, str):
+        return tables.locations(base, captures=pages_path)
+    return {**base, "captures": pages_path}
+
+
 def first_success(captures: DataFrame) -> DataFrame:
     """First status-200 fetch of every normalised URL, null where none succeeded.
 

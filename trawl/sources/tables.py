@@ -1,12 +1,15 @@
 """Input tables of captured web data, read with explicit schemas.
 
-Each table lives at ``<base>/<name>.parquet``.  Declaring the schema keeps
+Each table lives at ``<base>/<name>.parquet`` unless a mapping of table
+names to locations is given instead of a base folder.  Declaring the schema keeps
 reads independent of file footers and lets Catalyst prune columns and push
 filters into the Parquet scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -25,10 +28,25 @@ SCHEMAS = {
 }
 
 
-def table_path(base: str, name: str) -> str:
+def table_path(base, name: str) -> str:
+    """Location of a table: ``<base>/<name>.parquet``, or ``base[name]`` when
+    ``base`` maps table names to locations (see :func:`locations`)."""
+    if isinstance(base, Mapping):
+        return base[name]
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def locations(base: str, **overrides: str) -> dict:
+    """Table name -> location under ``base``, with some tables read elsewhere.
+
+    Every job accepts the result in place of a base folder, e.g. to read
+    captures from a site-partitioned page table.
+    """
+    out = {name: table_path(base, name) for name in SCHEMAS}
+    out.update(overrides)
+    return out
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
