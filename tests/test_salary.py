@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trawl.functions.salary import parse_salary, parse_salary_fragments, parse_salary_words
 
-NB, NNB = " ", " "
+NB, NNB = "\u00a0", "\u202f"  # no-break space, narrow no-break space
 
 
 def _listing(spark, texts):
