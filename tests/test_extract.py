@@ -79,3 +79,29 @@ def test_nested_cards_in_one_parse(spark):
     assert got[1].next == "https://jobs.example/list?p=2"
     assert [c.title for c in got[1].cards] == ["One", "Two"]
     assert got[2].next is None and got[2].cards == []
+
+
+def test_indexed_select_equals_tree_walk():
+    import random
+
+    rng = random.Random(9)
+    tags = ["div", "li", "p", "a", "span", "ul", "dt", "dd", "br"]
+    for _ in range(40):
+        parts = []
+        for _ in range(rng.randint(5, 60)):
+            t = rng.choice(tags)
+            r = rng.random()
+            if r < 0.55:
+                parts.append(f'<{t} class="{rng.choice(["c", "d", "c d"])}">x')
+            elif r < 0.85:
+                parts.append(f"</{t}>")
+            else:
+                parts.append(f"<{t}/>y")
+        root = dom.parse_html("".join(parts))  # made-up, deliberately unbalanced markup
+        selectors = [(step("a"),), (step("div", cls="c"), step("span")), (step("li"), step("a", child=True)),
+                     (step("div"), step("p"), step("a", last_of_type=True)), (step(cls="d"),)]
+        scopes = [root] + dom.select(root, (step("div"),))[:3] + dom.select(root, (step("ul"),))[:2]
+        for scope in scopes:
+            for sel in selectors:
+                walked = [el for el in scope.iter_elements() if dom._matches_chain(el, sel, len(sel) - 1)]
+                assert dom.select(scope, sel) == walked

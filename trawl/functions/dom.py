@@ -19,6 +19,7 @@ touches Spark.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -53,16 +54,21 @@ class Element:
     """One element: tag, attributes (first occurrence wins), ordered children.
 
     Children are ``Element`` objects or ``str`` text nodes.  Comments are not
-    kept, but they still separate text nodes.
+    kept, but they still separate text nodes.  ``order`` is the element's
+    position in document order and ``end`` the last position inside it, so
+    the descendants of an element are exactly the positions in
+    (order, end].
     """
 
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "order", "end")
 
-    def __init__(self, tag: str, attrs: dict, parent: Element | None):
+    def __init__(self, tag: str, attrs: dict, parent: Element | None, order: int = 0):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
         self.parent = parent
+        self.order = order
+        self.end = order
 
     def own_text(self) -> str:
         return "".join(c for c in self.children if isinstance(c, str))
@@ -105,16 +111,41 @@ def _first_wins(attrs) -> dict:
     return out
 
 
+class Document(Element):
+    """The root of a parsed page, with its elements indexed by tag."""
+
+    __slots__ = ("by_tag", "orders_by_tag")
+
+    def __init__(self):
+        super().__init__("#document", {}, None, 0)
+        self.by_tag: dict = {}
+        self.orders_by_tag: dict = {}
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None)
+        self.root = Document()
         self.stack = [self.root]
         self.text_open = False
+        self.count = 0
+
+    def _new(self, tag: str, attrs, parent: Element) -> Element:
+        self.count += 1
+        el = Element(tag, _first_wins(attrs), parent, self.count)
+        parent.children.append(el)
+        self.root.by_tag.setdefault(tag, []).append(el)
+        self.root.orders_by_tag.setdefault(tag, []).append(self.count)
+        return el
 
     def _pop_to(self, index: int) -> None:
+        for el in self.stack[index:]:
+            el.end = self.count
         del self.stack[index:]
 
+    def finish(self) -> None:
+        self._pop_to(0)
+
     def _close_implied(self, tag: str) -> None:
         if tag in LIST_ITEM_RULES:
             closes, stops = LIST_ITEM_RULES[tag]
@@ -137,17 +168,14 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         self.text_open = False
         self._close_implied(tag)
-        parent = self.stack[-1]
-        el = Element(tag, _first_wins(attrs), parent)
-        parent.children.append(el)
+        el = self._new(tag, attrs, self.stack[-1])
         if tag not in VOID_TAGS:
             self.stack.append(el)
 
     def handle_startendtag(self, tag, attrs):
         self.text_open = False
         self._close_implied(tag)
-        parent = self.stack[-1]
-        parent.children.append(Element(tag, _first_wins(attrs), parent))
+        self._new(tag, attrs, self.stack[-1])
 
     def handle_endtag(self, tag):
         self.text_open = False
@@ -168,7 +196,7 @@ class _TreeBuilder(HTMLParser):
         self.text_open = False
 
 
-def parse_html(html: str | None) -> Element:
+def parse_html(html: str | None) -> Document:
     """Parse markup into an element tree; never raises on broken input."""
     builder = _TreeBuilder()
     if html:
@@ -177,6 +205,7 @@ def parse_html(html: str | None) -> Element:
             builder.close()
         except Exception:  # the tokenizer gives up on some truncated input
             pass
+    builder.finish()
     return builder.root
 
 
@@ -288,10 +317,29 @@ def _matches_chain(el: Element, steps: tuple, i: int) -> bool:
     return False
 
 
+def _document(el: Element) -> Element:
+    while el.parent is not None:
+        el = el.parent
+    return el
+
+
 def select(scope: Element, selector: tuple) -> list[Element]:
-    """Elements below ``scope`` matching ``selector``, in document order."""
+    """Elements below ``scope`` matching ``selector``, in document order.
+
+    When the last step names a tag, only that tag's elements inside the
+    scope's position range are tested.
+    """
     last = len(selector) - 1
-    return [el for el in scope.iter_elements() if _matches_chain(el, selector, last)]
+    tag = selector[last].tag
+    doc = _document(scope)
+    if tag is None or not isinstance(doc, Document):
+        return [el for el in scope.iter_elements() if _matches_chain(el, selector, last)]
+    orders = doc.orders_by_tag.get(tag)
+    if not orders:
+        return []
+    lo = bisect_right(orders, scope.order)
+    hi = bisect_right(orders, scope.end)
+    return [el for el in doc.by_tag[tag][lo:hi] if _matches_chain(el, selector, last)]
 
 
 def element_value(el: Element, value: str):
