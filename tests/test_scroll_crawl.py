@@ -3,8 +3,6 @@
 import random
 from collections import deque
 
-from pyspark.sql import functions as F
-
 from trawl.operators.crawl import pagination_chains, shortest_depths
 from trawl.operators.scroll import final_links, window_links
 

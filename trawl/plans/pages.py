@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trawl import profiles as P
-from trawl.functions.urls import drop_fragment, normalize_url, seed_url, url_host
+from trawl.functions.urls import drop_fragment, normalize_url, seed_url
 from trawl.operators.crawl import chain_nodes, pagination_chains as follow_chains, shortest_depths
 from trawl.operators.extract import extract, spread
 from trawl.operators.links import (
@@ -25,7 +25,7 @@ from trawl.operators.links import (
 )
 from trawl.session import scratch_path
 from trawl.sources import pages as page_source, tables
-from trawl.sources.pages import latest_pages, pages_of_profiles, usable_captures, with_sites
+from trawl.sources.pages import latest_pages, pages_of_profiles, usable_captures
 from trawl.plans import sql_text
 
 # Results stated in SQL over the raw tables (DuckDB dialect).
