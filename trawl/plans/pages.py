@@ -32,6 +32,7 @@ from trawl.plans import sql_text
 CAPTURE_VALIDATION_SQL = sql_text("capture_validation")
 CAPTURE_FIRST_SUCCESS_SQL = sql_text("capture_first_success")
 SITE_DISPATCH_SQL = sql_text("site_dispatch")
+PAGE_SNAPSHOT_SQL = sql_text("page_snapshot")
 
 FIRST_LINKS = 5
 CHAIN_CAP = 5
