@@ -72,3 +72,15 @@ def test_resolve_url_and_source_label(spark):
     rows = df.select(resolve_url(F.col("base"), F.col("href")).alias("u"), source_label(F.col("base"), F.col("origin")).alias("s")).collect()
     assert [r.u for r in rows] == ["https://news.example/a/c?x=1#f", None, "https://cdn.example/i.png"]
     assert [r.s for r in rows] == ["news.example / Ньюс", "news.example", "n.example"]
+
+
+def test_seed_url_form_encoding(spark):
+    from urllib.parse import quote_plus
+
+    from trawl.functions.urls import seed_url
+
+    words = ["аналитик", "юрист дуна", "c++", "a*b~c", "sql & bi", "100%"]
+    df = spark.createDataFrame([("shop", w) for w in words] + [("news_a", "x")], "site string, keyword string")
+    got = [r.u for r in df.select(seed_url(F.col("site"), F.col("keyword")).alias("u")).collect()]
+    want = ["https://stroy-dom.example/search/?q=" + quote_plus(w, safe="*").replace("~", "%7E") for w in words] + [None]
+    assert got == want

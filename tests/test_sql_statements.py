@@ -16,6 +16,7 @@ CASES = [
     (pages.capture_first_success, pages.CAPTURE_FIRST_SUCCESS_SQL),
     (pages.site_dispatch, pages.SITE_DISPATCH_SQL),
     (pages.page_snapshot, pages.PAGE_SNAPSHOT_SQL),
+    (pages.seed_url_build, pages.SEED_URL_BUILD_SQL),
     (products.media_downloads, products.MEDIA_DOWNLOADS_SQL),
     (products.media_paths, products.MEDIA_PATHS_SQL),
     (mail.scroll_window_links, mail.SCROLL_WINDOW_LINKS_SQL),

@@ -33,6 +33,7 @@ CAPTURE_VALIDATION_SQL = sql_text("capture_validation")
 CAPTURE_FIRST_SUCCESS_SQL = sql_text("capture_first_success")
 SITE_DISPATCH_SQL = sql_text("site_dispatch")
 PAGE_SNAPSHOT_SQL = sql_text("page_snapshot")
+SEED_URL_BUILD_SQL = sql_text("seed_url_build")
 
 FIRST_LINKS = 5
 CHAIN_CAP = 5
