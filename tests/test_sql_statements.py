@@ -19,6 +19,7 @@ CASES = [
     (pages.seed_url_build, pages.SEED_URL_BUILD_SQL),
     (products.media_downloads, products.MEDIA_DOWNLOADS_SQL),
     (products.media_paths, products.MEDIA_PATHS_SQL),
+    (products.media_store, products.MEDIA_STORE_SQL),
     (mail.scroll_window_links, mail.SCROLL_WINDOW_LINKS_SQL),
     (mail.scroll_final_links, mail.SCROLL_FINAL_LINKS_SQL),
     (api.api_response_validation, api.API_RESPONSE_VALIDATION_SQL),

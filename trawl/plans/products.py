@@ -29,6 +29,7 @@ from trawl.plans import sql_text
 # Results stated in SQL over the raw tables (DuckDB dialect).
 MEDIA_DOWNLOADS_SQL = sql_text("media_downloads")
 MEDIA_PATHS_SQL = sql_text("media_paths")
+MEDIA_STORE_SQL = sql_text("media_store")
 
 RECORD_COLUMNS = ["link", "product_id", "name", "price", "parameters", "images"]
 AD_COLUMNS = ["ad_id", "name", "price", "photos"]
