@@ -349,6 +349,18 @@ def vacancy_detail_crawl(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def vacancy_detail_salary_query(spark: SparkSession, base: str) -> DataFrame:
+    """Detail-page vacancies paying at least 100,000 on either bound, currency ignored.
+
+    The same threshold question as :func:`vacancy_salary_query`, asked of
+    the detail crawl, whose salaries come from the word and fragment
+    formats (so a from-only or to-only detail salary can qualify).
+    """
+    return salary_at_least(crawl_details(spark, base), SALARY_THRESHOLD).select(
+        "site", "link", "title", "salary_min", "salary_max", "currency", "salary_kind"
+    )
+
+
 def record_routed_append(spark: SparkSession, base: str) -> DataFrame:
     """Two runs appending detail records to per-site collections: every record twice."""
     records = crawl_details(spark, base).select("site", "title", "salary_min", "salary_max", "currency", "link")
