@@ -104,3 +104,19 @@ def test_previous_row_across_buckets(spark):
             want[(k, s)] = prev
             prev = v
     assert got == want
+
+
+def test_previous_row_with_composite_order_and_bucket(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from trawl.operators.ordering import with_previous
+
+    t = dt.datetime(2024, 1, 1)
+    rows = [("a", t, 3, 10), ("a", t, 1, 20), ("a", t + dt.timedelta(days=2), 0, 30), ("a", t + dt.timedelta(days=9), 5, 40),
+            ("b", t + dt.timedelta(days=1), 9, 50)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, pid int, v int")
+    day = F.floor(F.unix_micros(F.col("ts")) / F.lit(86_400_000_000))
+    got = {(r.k, r.pid): r.prev_v for r in with_previous(df, "k", ["ts", "pid"], ["v"], bucket=day).collect()}
+    assert got == {("a", 1): None, ("a", 3): 20, ("a", 0): 10, ("a", 5): 30, ("b", 9): None}

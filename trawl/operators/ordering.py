@@ -10,21 +10,32 @@ bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 BUCKET_WIDTH = 4096
 
 
 def with_previous(
-    df: DataFrame, key: str, order: str, cols: list[str], prefix: str = "prev_", bucket_width: int = BUCKET_WIDTH
+    df: DataFrame,
+    key: str,
+    order,
+    cols: list[str],
+    prefix: str = "prev_",
+    bucket_width: int = BUCKET_WIDTH,
+    bucket: Column | None = None,
 ) -> DataFrame:
-    """Add ``prefix + c`` for each of ``cols``: the value on the row with the
-    next smaller ``order`` in the same ``key`` (null on a group's first row).
+    """Add ``prefix + c`` for each of ``cols``: the value on the row just
+    before in ``order`` within the same ``key`` (null on a group's first row).
 
-    ``order`` must be an integer column, unique within a key.
+    ``order`` is a column name or a list of them and must be unique within
+    a key.  ``bucket`` must not decrease along ``order``; by default it is
+    ``floor(order / bucket_width)`` for a single integer order column.
     """
-    bucketed = df.withColumn("_bucket", F.floor(F.col(order) / bucket_width))
-    w = Window.partitionBy(key, "_bucket").orderBy(order)
+    order = [order] if isinstance(order, str) else list(order)
+    if bucket is None:
+        bucket = F.floor(F.col(order[0]) / bucket_width)
+    bucketed = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(key, "_bucket").orderBy(*order)
     inside = bucketed.select(
         "*",
         *[F.lag(c).over(w).alias(f"_in_{c}") for c in cols],
@@ -32,7 +43,7 @@ def with_previous(
     )
     # one row per non-empty bucket: its last row's values, and the bucket after it
     summary = bucketed.groupBy(key, "_bucket").agg(
-        F.max_by(F.struct(*[F.col(c).alias(c) for c in cols]), F.col(order)).alias("_last")
+        F.max_by(F.struct(*[F.col(c).alias(c) for c in cols]), F.struct(*order)).alias("_last")
     )
     summary = summary.withColumn("_next_bucket", F.lead("_bucket").over(Window.partitionBy(key).orderBy("_bucket")))
     carried = summary.where(F.col("_next_bucket").isNotNull()).select(
@@ -43,11 +54,10 @@ def with_previous(
         (inside[key] == carried["_k"]) & (inside["_bucket"] == carried["_b"]) & inside["_first_in_bucket"],
         "left",
     )
-    out = joined.select(
+    return joined.select(
         *df.columns,
         *[
             F.when(F.col("_first_in_bucket"), F.col(f"_last.{c}")).otherwise(F.col(f"_in_{c}")).alias(prefix + c)
             for c in cols
         ],
     )
-    return out

@@ -21,6 +21,7 @@ from trawl.operators.joins import first_per_key, join_small
 from trawl.operators.loading import Loader, load_fields, run_stages
 from trawl.operators.media import attach_media, first_downloads, media_path
 from trawl.operators.merge import upsert
+from trawl.operators.ordering import with_previous
 from trawl.session import cut_lineage, scratch_path
 from trawl.sources import sinks, tables
 from trawl.sources.pages import latest_pages, pages_of_profiles
@@ -111,6 +112,25 @@ def field_loading(spark: SparkSession, base: str) -> DataFrame:
     return load_fields(matches, PRODUCT_LOADERS, keep=["page_id"])
 
 
+def product_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every captured price of each product link, in capture order.
+
+    One row per product page capture with the price of the link's previous
+    capture (by fetched_at, then page_id) and whether it changed; the first
+    capture of a link has no previous price.  Captures are grouped by day
+    for the ordering step, so a link captured very often is not one task.
+    """
+    recs = product_records(product_pages(_shop_pages(spark, base))).select("link", "page_id", "fetched_at", "price")
+    day = F.floor(F.unix_micros(F.col("fetched_at")) / F.lit(86_400_000_000))
+    hist = with_previous(recs, "link", ["fetched_at", "page_id"], ["price", "page_id"], bucket=day)
+    return hist.select(
+        "link", "page_id", "fetched_at", "price",
+        F.col("prev_price").alias("previous_price"),
+        F.col("prev_page_id").alias("previous_page_id"),
+        (F.col("prev_page_id").isNotNull() & ~F.col("price").eqNullSafe(F.col("prev_price"))).alias("changed"),
+    )
+
+
 def product_listing_links(spark: SparkSession, base: str) -> DataFrame:
     """Product links on catalog search pages, kept on the shop's domain."""
     pages = _shop_pages(spark, base)
