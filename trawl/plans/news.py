@@ -92,7 +92,7 @@ def cards_of(parsed: DataFrame) -> DataFrame:
         "host",
         source_label(F.col("host"), origin, is_host=True).alias("source"),
         origin.alias("origin"),
-        clean_text(F.col("title")).alias("title"),
+        F.col("title"),  # own text of the heading, as printed
         F.col("link"),
         F.col("time_text"),
         relative_date(F.col("time_text"), F.to_date(F.col("fetched_at"))).alias("published"),
