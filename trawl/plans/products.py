@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trawl import profiles as P
-from trawl.functions.text import clean_text, strip_all
+from trawl.functions.text import strip_all
 from trawl.functions.urls import host_in_domain, normalize_url, product_id, url_host, url_path, url_query
 from trawl.functions.values import parse_price, zip_attributes
 from trawl.operators.crawl import chain_nodes, pagination_chains
@@ -54,7 +54,7 @@ def product_records(pages: DataFrame) -> DataFrame:
         "fetched_at",
         strip_all(F.col("url")).alias("link"),
         product_id(F.col("url")).alias("product_id"),
-        clean_text(F.col("p.name")).alias("name"),
+        strip_all(F.col("p.name")).alias("name"),
         parse_price(F.col("p.price_raw")).alias("price"),
         F.col("p.price_raw").alias("price_raw"),
         zip_attributes(F.col("p.names"), F.col("p.values")).alias("parameters"),
@@ -243,7 +243,7 @@ def ad_records(pages: DataFrame) -> DataFrame:
         "page_id",
         "url",
         "fetched_at",
-        clean_text(F.col("a.name")).alias("name"),
+        strip_all(F.col("a.name")).alias("name"),
         F.col("a.price_raw").alias("price_raw"),
         parse_price(F.col("a.price_raw")).alias("price"),
         F.col("a.photo_urls").alias("photo_urls"),
