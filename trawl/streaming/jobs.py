@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trawl import profiles as P
+from trawl.functions.urls import url_path
 from trawl.operators.media import attach_media, first_downloads
 from trawl.plans import news, products, vacancies
 from trawl.session import cut_lineage
@@ -43,11 +44,11 @@ def vacancy_batch_records(batch: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def news_batch_records(batch: DataFrame, sites: DataFrame) -> DataFrame:
-    """Portal article records (position 0) and aggregator cards of one batch."""
+    """Portal article records (position 0) and aggregator front-page cards of one batch."""
     pages = pages_of_profiles(batch.sparkSession, batch, sites, list(news.PORTALS) + [P.NEWS_AGG])
     parsed = news.parse_news(pages)
     articles = news.articles_of(parsed).select(*NEWS_COLUMNS, F.lit(0).alias("pos"))
-    cards = news.cards_of(parsed).select(*NEWS_COLUMNS, "pos")
+    cards = news.cards_of(parsed.where(url_path(F.col("url")) == "/")).select(*NEWS_COLUMNS, "pos")
     return articles.unionByName(cards).where(F.col("link").isNotNull())
 
 
