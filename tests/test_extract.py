@@ -105,3 +105,27 @@ def test_indexed_select_equals_tree_walk():
             for sel in selectors:
                 walked = [el for el in scope.iter_elements() if dom._matches_chain(el, sel, len(sel) - 1)]
                 assert dom.select(scope, sel) == walked
+
+
+def test_gate_never_skips_a_page_that_can_match(spark):
+    from trawl.operators.extract import _extract_one
+
+    spec = Extraction(fields={
+        "next": Field((step("a", cls="bloko-button", equals={"data-qa": "pager-next"}),), "@href"),
+        "cards": Extraction(card=(step("div", cls="row_header"),), fields={"t": Field((step("a"),))}),
+    })
+    # made-up pages; some spell attribute values with character references
+    pages = [
+        '<a class="bloko-button" data-qa="pager-next" href="/2">n</a>',
+        '<a class="&#98;loko-button" data-qa="pager&#x2d;next" href="/3">n</a>',
+        '<div class="row&lowbar;header"><a>named</a></div>',
+        '<div class="row_header"><a>plain</a></div>',
+        '<p>nothing to find</p>',
+        None,
+    ]
+    df = spark.createDataFrame([(i, "https://x.example/", h) for i, h in enumerate(pages)], "i int, url string, html string")
+    got = {r.i: r.x.asDict(recursive=True) for r in df.select("i", extract({"s": spec}, F.col("html"), F.col("url")).alias("x")).collect()}
+    for i, h in enumerate(pages):
+        want = _extract_one(h, "https://x.example/", spec)
+        assert got[i] == want, h
+    assert got[1]["next"] == "/3" and got[2]["cards"] == [{"t": "named"}]

@@ -14,7 +14,9 @@ be applied in one pass, chosen per row by a profile column.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
+from functools import reduce
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
@@ -106,6 +108,57 @@ def _result_type(spec: Extraction) -> T.DataType:
     return row if spec.card is None else T.ArrayType(row)
 
 
+# Runs of these characters can only appear in decoded markup as themselves or
+# through a numeric character reference: no named reference produces them.
+_PLAIN_RUN = re.compile(r"[A-Za-z0-9 \-]{3,}")
+
+
+def _selector_needs(selector: tuple) -> list[str]:
+    """Text every match of ``selector`` has in its raw markup (attribute values)."""
+    needs: list[str] = []
+    for st in selector:
+        values = list(st.classes) + [v for _, v in st.equals] + [v for _, v in st.contains]
+        for v in values:
+            needs.extend(_PLAIN_RUN.findall(v))
+    return needs
+
+
+def _spec_gate(spec: Extraction, html: Column) -> Column | None:
+    """A JVM-side test true for every page on which ``spec`` can match anything.
+
+    A page-level spec matches something only if one of its fields does; a
+    field only if its selector's attribute values appear in the page.  None
+    when some field has no such text (the page must always be parsed).
+    """
+    selectors = [spec.card] if spec.card is not None else [
+        f.card if isinstance(f, Extraction) else f.selector for f in spec.fields.values()
+    ]
+    alternatives = []
+    for sel in selectors:
+        needs = _selector_needs(sel) if sel is not None else []
+        if not needs:
+            return None
+        alternatives.append(reduce(lambda a, b: a & b, [html.contains(n) for n in needs]))
+    return html.contains("&#") | reduce(lambda a, b: a | b, alternatives)
+
+
+def _gated_html(specs: dict, html: Column, profile: Column | None) -> Column:
+    """The page body, or null where no spec for the page's profile can match.
+
+    Skipped pages give the same empty result as parsing them would, but
+    their bodies are never sent to Python.
+    """
+    gates = {name: _spec_gate(spec, html) for name, spec in specs.items()}
+    if any(g is None for g in gates.values()):
+        return html
+    if profile is None or len(specs) == 1:
+        return F.when(next(iter(gates.values())), html)
+    cond = F.lit(False)
+    for name, g in gates.items():
+        cond = F.when(profile == name, g).otherwise(cond)
+    return F.when(cond, html)
+
+
 def extract(specs: dict, html: Column, url: Column, profile: Column | None = None) -> Column:
     """Column holding the extraction of each page.
 
@@ -158,7 +211,7 @@ def extract(specs: dict, html: Column, url: Column, profile: Column | None = Non
             return pd.Series(out, dtype=object)
 
         udf = run_cards
-    return udf(html, url, profile if profile is not None else F.lit(None).cast("string"))
+    return udf(_gated_html(specs, html, profile), url, profile if profile is not None else F.lit(None).cast("string"))
 
 
 @F.pandas_udf(T.ArrayType(T.StructType([T.StructField("href", T.StringType()), T.StructField("url", T.StringType())])))
