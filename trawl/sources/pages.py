@@ -129,11 +129,11 @@ def split_captures(validated: DataFrame, valid_path: str, quarantine_path: str)
     The page table is partitioned by site, so an extraction job for one
     site reads only that site's folder.  Rows are not shuffled by site (one
     site may hold most pages); each task sorts its rows to write one file
-    per site at a time.
+    per site at a time.  Both paths must not exist yet.
     """
     valid = validated.where("valid").drop("valid", "reason")
-    valid.sortWithinPartitions("site").write.mode("overwrite").partitionBy("site").parquet(valid_path)
-    validated.where("NOT valid").write.mode("overwrite").parquet(quarantine_path)
+    valid.sortWithinPartitions("site").write.mode("errorifexists").partitionBy("site").parquet(valid_path)
+    validated.where("NOT valid").write.mode("errorifexists").parquet(quarantine_path)
 
 
 def build_page_table(spark: SparkSession, base, out_dir: str) -> dict:
