@@ -118,9 +118,14 @@ def text_cleaning(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_union(spark: SparkSession, base: str) -> DataFrame:
-    """Bag union of the two boards' record tables, each built from its own pages."""
+    """Bag union of the two boards' record tables.
+
+    The card records of both boards come from one pass over the pages and
+    are fixed once; each board's table is its share of them.
+    """
     cols = ["site", "page_id", "pos", "title", "salary_min", "salary_max", "currency", "link", "employer"]
-    per_board = [board_records(spark, base, [b]).select(*cols) for b in BOARDS]
+    records = cut_lineage(board_records(spark, base).select("profile", *cols))
+    per_board = [records.where(F.col("profile") == b).select(*cols) for b in BOARDS]
     return union_sources(*per_board)
 
 
