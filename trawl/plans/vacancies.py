@@ -144,7 +144,8 @@ def vacancy_full_store(spark: SparkSession, base: str) -> DataFrame:
     ``seen`` counts all cards with the key.  The store is written
     partitioned by site and read back.
     """
-    records = board_records(spark, base).where(F.col("key").isNotNull())
+    # one extraction pass, read by both the per-key pick and the counts
+    records = cut_lineage(board_records(spark, base).where(F.col("key").isNotNull()))
     seen = records.groupBy("key").agg(F.count("*").alias("seen"))
     store = _first_card_per_key(records).join(seen, "key").select(
         *STORE_COLUMNS, "site", "seen", ingested_at(F.to_timestamp(F.lit(AS_OF))).alias("ingested_at")
@@ -156,7 +157,7 @@ def vacancy_full_store(spark: SparkSession, base: str) -> DataFrame:
 
 def vacancy_insert_new(spark: SparkSession, base: str) -> DataFrame:
     """Insert-if-absent: later-batch vacancies whose key the earlier store lacks."""
-    records = board_records(spark, base).where(F.col("key").isNotNull())
+    records = cut_lineage(board_records(spark, base).where(F.col("key").isNotNull()))  # read by both batches
     cutoff = F.to_timestamp(F.lit("2024-02-01 00:00:00"))
     order = ["fetched_at", "page_id", "pos"]
     existing = first_per_key(records.where(F.col("fetched_at") < cutoff), "key", order, STORE_COLUMNS[1:])
