@@ -28,8 +28,8 @@ def per_text(make: Callable[[], Callable[[str], object]], returns: str, arrow: p
 
 
 def remainder(ids: Column, divisor: int) -> Column:
-    """crc32 of an id's text, modulo ``divisor``: a fixed random split that needs no state."""
-    return F.crc32(ids.cast("string").cast("binary")) % divisor
+    """crc32 of an id's text, modulo ``divisor``: a fixed random split that needs no state. A null id counts as empty."""
+    return F.crc32(F.coalesce(ids.cast("string"), F.lit("")).cast("binary")) % divisor
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, use: Column, limit: int) -> DataFrame:
