@@ -9,8 +9,9 @@ own functions and merges them into a store:
 * products -- upsert on ``link`` in page_id order, images attached from the
   (static) media fetch log.
 
-Because captures arrive in page_id order, the streamed store equals the
-batch job ordered by page_id, however the input is split into batches.
+Slices of captures arrive in page_id order and each is processed whole, so
+the streamed store equals the batch job ordered by page_id, however a slice
+is split into files.
 """
 
 from __future__ import annotations
@@ -60,24 +61,24 @@ def product_batch_records(batch: DataFrame, sites: DataFrame, downloads: DataFra
 
 
 def vacancy_stream_ingest(
-    spark: SparkSession, sites: DataFrame, source: str, store: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, sites: DataFrame, source: str, store: str, checkpoint: str
 ) -> DataFrame:
     """Insert-if-absent of vacancy cards from captures landing in ``source``."""
     sink = insert_new_sink(
         store, lambda b: vacancy_batch_records(b, sites), "key", ["page_id", "pos"], VACANCY_COLUMNS + ["pos"]
     )
-    run_available(capture_stream(spark, source, files_per_batch), sink, checkpoint)
+    run_available(capture_stream(spark, source), sink, checkpoint)
     return all_inserted(spark, store).select(*VACANCY_COLUMNS)
 
 
 def news_stream_collect(
-    spark: SparkSession, sites: DataFrame, source: str, store: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, sites: DataFrame, source: str, store: str, checkpoint: str
 ) -> DataFrame:
     """News records deduplicated by link for ever, from captures landing in ``source``."""
     sink = insert_new_sink(
         store, lambda b: news_batch_records(b, sites), "link", ["page_id", "pos"], NEWS_COLUMNS + ["pos"]
     )
-    run_available(capture_stream(spark, source, files_per_batch), sink, checkpoint)
+    run_available(capture_stream(spark, source), sink, checkpoint)
     return all_inserted(spark, store).select(*NEWS_COLUMNS)
 
 
@@ -88,12 +89,11 @@ def product_stream_upsert(
     source: str,
     store: str,
     checkpoint: str,
-    files_per_batch: int = 1,
 ) -> DataFrame:
     """Product records upserted on link in arrival (page_id) order."""
     downloads = cut_lineage(first_downloads(media))  # reduced once, read by every batch
     sink = upsert_sink(
         store, lambda b: product_batch_records(b, sites, downloads), "link", ["page_id"], PRODUCT_COLUMNS + ["page_id"]
     )
-    run_available(capture_stream(spark, source, files_per_batch), sink, checkpoint)
+    run_available(capture_stream(spark, source), sink, checkpoint)
     return current_snapshot(spark, store).select(*PRODUCT_COLUMNS)

@@ -20,16 +20,14 @@ from trawl.sources.tables import SCHEMAS
 BATCH_COL = "batch_id"
 
 
-def capture_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def capture_stream(spark: SparkSession, source: str) -> DataFrame:
     """Captures as a stream: Parquet files of the capture schema landing in ``source``.
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch.
+    A micro-batch takes every file that has landed.  A slice of captures may
+    land as several files with mixed page_ids, so its files must not be
+    dealt to different batches: the first batch would decide which record wins.
     """
-    return (
-        spark.readStream.schema(SCHEMAS["captures"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    return spark.readStream.schema(SCHEMAS["captures"]).parquet(source)
 
 
 def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -51,7 +49,9 @@ def read_batches(spark: SparkSession, store: str, below: int | None = None) -> D
     """Store rows of all batches (or of batch ids below ``below``); None if empty."""
     try:
         df = spark.read.parquet(store)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # a damaged store is not an empty one
         return None
     if below is not None:
         df = df.where(F.col(BATCH_COL) < below)
@@ -97,6 +97,8 @@ def upsert_sink(
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing one merged store snapshot per batch id.
 
+    ``order`` decides between records of one key, see :func:`upsert`.
+
     Snapshot b is the upsert of the latest snapshot below b with batch b's
     records, so the newest partition always holds the whole store.
     """
