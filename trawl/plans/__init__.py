@@ -7,10 +7,9 @@ two.
 
 from __future__ import annotations
 
-import os
+import pkgutil
 
 
 def sql_text(name: str) -> str:
     """The SQL statement stored beside the jobs as ``<name>.sql``."""
-    with open(os.path.join(os.path.dirname(os.path.abspath(__file__)), f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+    return pkgutil.get_data(__name__, f"{name}.sql").decode()  # also works from a zipped package

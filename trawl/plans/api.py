@@ -1,16 +1,19 @@
 """Saved API responses: validation, repository lists and user profiles.
 
-JSON is parsed by Spark itself (``try_parse_json`` to a variant for shape
-checks, ``from_json`` with an explicit schema for records), so malformed
-bodies become nulls instead of failed tasks.
+Whether a body is valid JSON, and of what shape, is told by ``json_shape``;
+records are read with ``from_json`` and an explicit schema.  Malformed bodies
+become nulls instead of failed tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import json
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from trawl.functions.urls import url_path
-from trawl.session import scratch_path
+from trawl.session import scratch_path, ship_package
 from trawl.sources import tables
 from trawl.plans import sql_text
 
@@ -24,22 +27,34 @@ PROFILE = "struct<first_name:string,id:bigint,last_name:string,can_access_closed
 PROFILE_ENVELOPE = f"struct<response:array<{PROFILE}>>"
 
 
-def _kind(body: Column) -> Column:
-    """'array', 'object' or null (not JSON) for a response body."""
-    v = F.try_parse_json(body)
-    s = F.schema_of_variant(v)
-    return F.when(v.isNull(), F.lit(None)).when(s.startswith("ARRAY"), F.lit("array")).when(
-        s.startswith("OBJECT"), F.lit("object")
-    ).otherwise(F.lit("scalar"))
+def json_shape(body: str | None) -> str | None:
+    """What a response body holds, null if it is not one valid JSON value.
+
+    'array', 'scalar', or for an object 'error' (has that key), 'response'
+    (has a list under that key) or 'object'.  Repeated keys are valid.
+    """
+    try:
+        value = json.loads(body or "", parse_constant=_refuse, parse_int=str, parse_float=str)
+    except ValueError:
+        return None
+    if isinstance(value, dict):
+        return "error" if "error" in value else "response" if isinstance(value.get("response"), list) else "object"
+    return "array" if isinstance(value, list) else "scalar"
+
+
+def _refuse(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
 
-def _has_key(body: Column, key: str) -> Column:
-    return F.coalesce(F.try_variant_get(F.try_parse_json(body), f"$.{key}", "variant").isNotNull(), F.lit(False))
+@F.pandas_udf(T.StringType())
+def _shapes(bodies: pd.Series) -> pd.Series:
+    return bodies.map(json_shape)
 
 
-def _field_is_array(body: Column, key: str) -> Column:
-    inner = F.try_variant_get(F.try_parse_json(body), f"$.{key}", "variant")
-    return F.coalesce(F.schema_of_variant(inner).startswith("ARRAY"), F.lit(False))
+def _shape(body: Column) -> Column:
+    """``json_shape`` of each body; Spark's own checks accept text after the value and refuse repeated keys."""
+    ship_package()
+    return _shapes(body)
 
 
 def classify(responses: DataFrame) -> DataFrame:
@@ -50,18 +65,19 @@ def classify(responses: DataFrame) -> DataFrame:
     return an array, users.get endpoints an object with a 'response' array).
     """
     path = url_path(F.col("endpoint"))
-    kind = _kind(F.col("body"))
+    responses = responses.withColumn("shape", _shape(F.col("body")))
+    shape = F.col("shape")
     is_repos = path.endswith("/repos")
     is_users = path.endswith("/users.get")
-    shape_ok = (is_repos & (kind == "array")) | (is_users & (kind == "object") & _field_is_array(F.col("body"), "response"))
+    shape_ok = (is_repos & (shape == "array")) | (is_users & (shape == "response"))
     reason = (
         F.when(F.col("status") != 200, F.lit("status"))
         .when(F.col("body").isNull() | (F.length("body") == 0), F.lit("no_body"))
-        .when(kind.isNull(), F.lit("malformed"))
-        .when((kind == "object") & _has_key(F.col("body"), "error"), F.lit("api_error"))
+        .when(shape.isNull(), F.lit("malformed"))
+        .when(shape == "error", F.lit("api_error"))
         .when(~shape_ok, F.lit("unexpected_shape"))
     )
-    return responses.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    return responses.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("shape")
 
 
 def api_response_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -77,7 +93,7 @@ def api_response_validation(spark: SparkSession, base: str) -> DataFrame:
 def repository_names(responses: DataFrame) -> DataFrame:
     """One row per repository element of successful '/repos' responses."""
     path = url_path(F.col("endpoint"))
-    rows = responses.where((F.col("status") == 200) & path.endswith("/repos") & (_kind(F.col("body")) == "array"))
+    rows = responses.where((F.col("status") == 200) & path.endswith("/repos") & (_shape(F.col("body")) == "array"))
     parsed = rows.select(
         "response_id",
         F.regexp_extract(path, r"/([^/]*)/repos$", 1).alias("user"),
@@ -96,22 +112,33 @@ def api_repositories_dump(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema("response_id bigint, pos int, user string, name string").json(path)
 
 
+ARCHIVE_SCHEMA = "response_id bigint, endpoint string, status int, requested_at timestamp, body string"
+ARCHIVE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def archive_responses(responses: DataFrame, path: str) -> DataFrame:
+    """Save whole answers as JSON files, replacing the archive at ``path``, and read them back.
+
+    The body is kept as text, so every character of it survives: unknown
+    fields, key order, white space and escapes.
+    """
+    columns = ["response_id", "endpoint", "status", "requested_at", "body"]
+    responses.select(*columns).write.mode("overwrite").options(**ARCHIVE_TIMES).json(path)
+    return responses.sparkSession.read.schema(ARCHIVE_SCHEMA).options(**ARCHIVE_TIMES).json(path)
+
+
+def api_response_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Every answer that is valid JSON, whatever its status, saved whole and read back."""
+    responses = tables.api_responses(spark, base)
+    return archive_responses(responses.where(_shape(F.col("body")).isNotNull()), scratch_path(spark, "api_archive"))
+
+
 def api_profiles_dump(spark: SparkSession, base: str) -> DataFrame:
-    """User profiles flattened from 'response' envelopes, via a JSON round trip."""
+    """User profiles flattened from the 'response' envelopes of archived answers."""
     responses = tables.api_responses(spark, base)
-    path_ = url_path(F.col("endpoint"))
-    ok = (
-        (F.col("status") == 200)
-        & path_.endswith("/users.get")
-        & (_kind(F.col("body")) == "object")
-        & ~_has_key(F.col("body"), "error")
-        & _field_is_array(F.col("body"), "response")
-    )
-    envelopes = responses.where(ok).select("response_id", F.from_json("body", PROFILE_ENVELOPE).alias("e"))
-    path = scratch_path(spark, "api_profiles_json")
-    envelopes.select("response_id", "e.response").write.mode("overwrite").json(path)
-    back = spark.read.schema(f"response_id bigint, response array<{PROFILE}>").json(path)
-    return back.select("response_id", F.posexplode("response").alias("p", "r")).select(
+    ok = (F.col("status") == 200) & url_path(F.col("endpoint")).endswith("/users.get") & (_shape(F.col("body")) == "response")
+    saved = archive_responses(responses.where(ok), scratch_path(spark, "api_profiles"))
+    return saved.select("response_id", F.posexplode(F.from_json("body", PROFILE_ENVELOPE)["response"]).alias("p", "r")).select(
         "response_id", (F.col("p") + 1).cast("int").alias("pos"),
         "r.id", "r.first_name", "r.last_name", "r.can_access_closed", "r.is_closed", "r.bdate",
     )
