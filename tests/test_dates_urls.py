@@ -82,5 +82,5 @@ def test_seed_url_form_encoding(spark):
     words = ["аналитик", "юрист дуна", "c++", "a*b~c", "sql & bi", "100%"]
     df = spark.createDataFrame([("shop", w) for w in words] + [("news_a", "x")], "site string, keyword string")
     got = [r.u for r in df.select(seed_url(F.col("site"), F.col("keyword")).alias("u")).collect()]
-    want = ["https://stroy-dom.example/search/?q=" + quote_plus(w, safe="*").replace("~", "%7E") for w in words] + [None]
+    want = ["https://stroy-dom.example/search/?q=" + quote_plus(w) for w in words] + [None]
     assert got == want

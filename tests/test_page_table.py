@@ -14,4 +14,5 @@ def test_jobs_on_page_table(spark, data_dir, scratch):
         pruned_df = job(spark, located)
         assert sorted(map(tuple, pruned_df.collect())) == raw
     plan = vacancies.vacancy_cards(spark, located)._jdf.queryExecution().executedPlan().toString()
-    assert "IN (jobs_a,jobs_b)]" in plan.split("PartitionFilters: [site#")[1].split("\n")[0]
+    filters = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
+    assert any("site#" in f and "dynamicpruning" in f for f in filters), filters

@@ -83,8 +83,7 @@ def parse_salary_words(text: Column) -> Column:
     both 'от' and 'до' the bounds are tokens 2 and 4; with one of them
     token 2; with neither token 1 for both.  The last token is the currency.
     """
-    t = F.trim(text)
-    tokens = F.filter(F.split(t, " "), lambda x: x != "")
+    tokens = F.split(text, " ")
     has_from = F.array_contains(tokens, FROM_WORD)
     has_to = F.array_contains(tokens, TO_WORD)
 
@@ -93,8 +92,7 @@ def parse_salary_words(text: Column) -> Column:
 
     cur = F.try_element_at(tokens, F.lit(-1))
     return (
-        F.when(t.isNull() | (t == NOT_GIVEN) | (t == ""), _salary(_null_long(), _null_long(), _null_str(), F.lit("missing")))
-        .when(t == NEGOTIABLE, _salary(_null_long(), _null_long(), _null_str(), F.lit("negotiable")))
+        F.when(text.isNull() | (text == NOT_GIVEN), _salary(_null_long(), _null_long(), _null_str(), F.lit("missing")))
         .when(has_from & has_to, _salary(tok(2), tok(4), cur, F.lit("range")))
         .when(has_from, _salary(tok(2), _null_long(), cur, F.lit("from")))
         .when(has_to, _salary(_null_long(), tok(2), cur, F.lit("to")))

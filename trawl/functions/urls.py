@@ -122,8 +122,8 @@ SEED_TEMPLATES = {
 
 
 def form_encode(c: Column) -> Column:
-    """application/x-www-form-urlencoded UTF-8: space as '+', others as %XX."""
-    return F.url_encode(c)
+    """Form encoding in UTF-8: space as '+', all but letters, digits and ``-._~`` as %XX."""
+    return F.replace(F.replace(F.url_encode(c), F.lit("*"), F.lit("%2A")), F.lit("%7E"), F.lit("~"))
 
 
 def seed_url(site: Column, keyword: Column, templates=None) -> Column:

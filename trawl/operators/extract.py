@@ -229,7 +229,7 @@ def links(html: Column, url: Column) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a parse-heavy stage enough tasks.
+    """Give a parse-heavy stage enough tasks; ``df`` must be a plain scan, whose tasks are known without running it.
 
     Large inputs arrive in many file splits and are parsed where they are
     read.  A small input may sit in a single row group and so in one task;

@@ -8,7 +8,7 @@ from trawl import profiles as P
 from trawl.functions.dates import expand_day_words
 from trawl.functions.text import strip_all
 from trawl.functions.values import format_sender, with_default
-from trawl.operators.extract import extract, spread
+from trawl.operators.extract import extract
 from trawl.operators.links import follow_links
 from trawl.operators.scroll import final_links, window_links
 from trawl.session import scratch_path
@@ -28,7 +28,7 @@ SONGS_PER_LIST = 5
 
 def message_records(pages: DataFrame) -> DataFrame:
     """Messages of mailbox pages that name a sender, with placeholders."""
-    per_page = spread(pages).select(
+    per_page = pages.select(
         "page_id", "url", extract({"x": P.MAIL_PAGE}, F.col("html"), F.col("url")).alias("m")
     ).dropDuplicates(["page_id"])
     rows = per_page.where(F.col("m.name").isNotNull() | F.col("m.email").isNotNull())
@@ -89,8 +89,7 @@ def song_collect(spark: SparkSession, base: str) -> DataFrame:
     top = final_links(tables.snapshots(spark, base)).where(F.col("pos") <= SONGS_PER_LIST)
     targets = follow_links(top, captures, "link")
     pages = pages_of_profiles(spark, captures, tables.sites(spark, base), [P.SONGS])
-    pages = pages.join(targets.select(F.col("target_page_id").alias("page_id")).distinct(), "page_id", "left_semi")
-    songs = spread(pages).select(
+    songs = pages.select(
         F.col("page_id").alias("target_page_id"), extract({"x": P.SONG_PAGE}, F.col("html"), F.col("url")).alias("s")
     ).dropDuplicates(["target_page_id"])
     out = targets.join(songs, "target_page_id").select(

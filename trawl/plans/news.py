@@ -13,7 +13,7 @@ from trawl import profiles as P
 from trawl.functions.dates import iso_date, relative_date
 from trawl.functions.text import clean_text, strip_all
 from trawl.functions.urls import source_label, url_path
-from trawl.operators.extract import explode_cards, extract, spread
+from trawl.operators.extract import explode_cards, extract
 from trawl.operators.joins import first_per_key
 from trawl.operators.links import follow_links
 from trawl.session import cut_lineage, scratch_path
@@ -41,7 +41,7 @@ def parse_news(pages: DataFrame) -> DataFrame:
     cards.  The result is narrow; copies of a page_id are dropped on it.
     """
     return (
-        spread(pages)
+        pages
         .select(*PAGE_COLUMNS, extract(P.NEWS_PAGE, F.col("html"), F.col("url"), F.col("profile")).alias("x"))
         .dropDuplicates(["page_id"])
         .select(*PAGE_COLUMNS, "x.*")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from trawl import profiles as P
 from trawl.functions.urls import drop_fragment, normalize_url, seed_url
 from trawl.operators.crawl import chain_nodes, pagination_chains as follow_chains, shortest_depths
-from trawl.operators.extract import extract, spread
+from trawl.operators.extract import extract
 from trawl.operators.links import (
     allowed_domain_links,
     article_rules,
@@ -23,7 +23,7 @@ from trawl.operators.links import (
     page_links as edge_table,
     uncaptured,
 )
-from trawl.session import scratch_path
+from trawl.session import cut_lineage, scratch_path
 from trawl.sources import pages as page_source, tables
 from trawl.sources.pages import latest_pages, pages_of_profiles, usable_captures
 from trawl.plans import sql_text
@@ -79,7 +79,7 @@ def page_links_distinct(spark: SparkSession, base: str) -> DataFrame:
 def page_link_counts(spark: SparkSession, base: str) -> DataFrame:
     """Links per usable page, with and without repeats (zeros for pages without links)."""
     captures = tables.captures(spark, base)
-    usable = captures.where(page_source.usable_condition()).select("page_id")
+    usable = page_source.usable(captures).select("page_id")
     return link_counts(edge_table(captures), usable)
 
 
@@ -117,7 +117,7 @@ def uncaptured_links(spark: SparkSession, base: str) -> DataFrame:
 def next_links(pages: DataFrame) -> DataFrame:
     """Next-page link of each listing capture by its profile's selector."""
     return (
-        spread(pages)
+        pages
         .select("page_id", "url", extract(P.NEXT_LINK, F.col("html"), F.col("url"), F.col("profile")).alias("n"))
         .select("page_id", "url", "n.next_url")
         .dropDuplicates(["page_id"])
@@ -134,7 +134,7 @@ def pagination_chains(spark: SparkSession, base: str) -> DataFrame:
     """Pages reached from each seed through next links, at most five per seed."""
     pages = pages_of_profiles(spark, tables.captures(spark, base), tables.sites(spark, base), list(P.NEXT_LINK))
     latest = latest_pages(pages)
-    nxt = next_links(pages.join(latest.select("page_id"), "page_id", "left_semi"))
+    nxt = next_links(pages).join(latest.select("page_id"), "page_id", "left_semi")
     paged_sites = tables.sites(spark, base).where(F.col("profile").isin(*P.NEXT_LINK)).select("site").distinct()
     seed_rows = (
         tables.seeds(spark, base)
@@ -150,7 +150,7 @@ def crawl_depths(spark: SparkSession, base: str) -> DataFrame:
     captures = tables.captures(spark, base)
     sites = tables.sites(spark, base)
     usable = usable_captures(captures).withColumn("norm_url", drop_fragment(F.col("norm_url")))
-    latest = latest_pages(usable)
+    latest = cut_lineage(latest_pages(usable))  # narrow, read three times
     edges = allowed_domain_links(edge_table(captures), sites)
     edges = edges.join(latest.select("page_id", F.col("norm_url").alias("src")), "page_id")
     edges = edges.select("src", drop_fragment(normalize_url(F.col("url"))).alias("dst"))

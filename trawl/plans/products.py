@@ -16,8 +16,8 @@ from trawl.functions.text import strip_all
 from trawl.functions.urls import host_in_domain, normalize_url, product_id, url_host, url_path, url_query
 from trawl.functions.values import parse_price, zip_attributes
 from trawl.operators.crawl import chain_nodes, pagination_chains
-from trawl.operators.extract import extract, spread
-from trawl.operators.joins import first_per_key, join_small
+from trawl.operators.extract import extract
+from trawl.operators.joins import first_per_key
 from trawl.operators.loading import Loader, load_fields, run_stages
 from trawl.operators.media import attach_media, first_downloads, media_path
 from trawl.operators.merge import upsert
@@ -46,7 +46,7 @@ def product_pages(pages: DataFrame) -> DataFrame:
 
 def product_records(pages: DataFrame) -> DataFrame:
     """One record per product page; image URLs still raw."""
-    per_page = spread(pages).select(
+    per_page = pages.select(
         "page_id", "url", "fetched_at", extract({"x": P.PRODUCT_PAGE}, F.col("html"), F.col("url")).alias("p")
     ).dropDuplicates(["page_id"])
     return per_page.select(
@@ -106,7 +106,7 @@ PRODUCT_LOADERS = {
 def field_loading(spark: SparkSession, base: str) -> DataFrame:
     """Product page matches loaded field by field: cleaned, nulls dropped, list or first."""
     pages = product_pages(_shop_pages(spark, base))
-    matches = spread(pages).select(
+    matches = pages.select(
         "page_id", extract({"x": P.PRODUCT_MATCHES}, F.col("html"), F.col("url")).alias("m")
     ).dropDuplicates(["page_id"]).select("page_id", "m.*")
     return load_fields(matches, PRODUCT_LOADERS, keep=["page_id"])
@@ -135,7 +135,7 @@ def product_listing_links(spark: SparkSession, base: str) -> DataFrame:
     """Product links on catalog search pages, kept on the shop's domain."""
     pages = _shop_pages(spark, base)
     search = pages.where(url_query(F.col("url")).rlike(r"(^|&)q="))
-    per_page = spread(search).select(
+    per_page = search.select(
         "page_id", "host", extract({"x": P.PRODUCT_LINKS}, F.col("html"), F.col("url")).alias("l")
     ).dropDuplicates(["page_id"])
     rows = per_page.select("page_id", "host", F.posexplode("l.links").alias("p", "link"))
@@ -152,14 +152,14 @@ def crawl_product_records(spark: SparkSession, base: str) -> DataFrame:
     the link step both read it.
     """
     pages = _shop_pages(spark, base)
-    latest = latest_pages(pages)
-    current = pages.join(latest.select("page_id"), "page_id", "left_semi")
-    search = current.where(url_query(F.col("url")).rlike(r"(^|&)q="))
+    latest = cut_lineage(latest_pages(pages))  # narrow, read by the parse and the chain loop
+    search = pages.where(url_query(F.col("url")).rlike(r"(^|&)q="))
     per_page = cut_lineage(
-        spread(search)
+        search
         .select("page_id", "host", extract({"x": P.CATALOG_SEARCH}, F.col("html"), F.col("url")).alias("s"))
         .dropDuplicates(["page_id"])
         .select("page_id", "host", "s.next_url", "s.links")
+        .join(latest.select("page_id"), "page_id", "left_semi")
     )
     seeds = tables.seeds(spark, base).where(F.col("site") == "shop").select(F.col("url").alias("seed_url")).distinct()
     chains = pagination_chains(seeds, chain_nodes(latest, per_page.select("page_id", "next_url")), None)
@@ -168,8 +168,8 @@ def crawl_product_records(spark: SparkSession, base: str) -> DataFrame:
         host_in_domain(url_host(F.col("link")), F.col("host"))
     )
     targets = links.select(normalize_url(F.col("link")).alias("norm_url")).distinct()
-    products = product_pages(pages).join(targets, "norm_url", "left_semi")
-    return product_records(products)
+    records = product_records(product_pages(pages)).withColumn("norm_url", normalize_url(F.col("link")))
+    return records.join(targets, "norm_url", "left_semi").drop("norm_url")
 
 
 def product_crawl_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -178,12 +178,13 @@ def product_crawl_upsert(spark: SparkSession, base: str) -> DataFrame:
     The store is built, then the same crawl is merged into it again: the
     second snapshot equals the first, as a rerun must leave it unchanged.
     """
-    media = tables.media_fetches(spark, base)
     records = cut_lineage(crawl_product_records(spark, base))
+    wanted = records.select(F.explode("image_urls").alias("url")).distinct()
+    downloads = cut_lineage(first_downloads(tables.media_fetches(spark, base).join(wanted, "url", "left_semi")))
     order = ["fetched_at", "page_id"]
 
     def with_media(recs: DataFrame) -> DataFrame:
-        return records_with_images(recs, media)
+        return attach_media(recs, "page_id", "image_urls", downloads, "images")
 
     def merge_into(existing: DataFrame | None):
         return lambda recs: upsert(existing, recs.select(*RECORD_COLUMNS, *order), "link", order)
@@ -236,7 +237,7 @@ def ad_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def ad_records(pages: DataFrame) -> DataFrame:
     """Ad pages with a title: name, second price element, photo URLs."""
-    per_page = spread(pages).select(
+    per_page = pages.select(
         "page_id", "url", "fetched_at", extract({"x": P.AD_PAGE}, F.col("html"), F.col("url")).alias("a")
     ).dropDuplicates(["page_id"])
     return per_page.where(F.col("a.name").isNotNull()).select(
@@ -277,13 +278,13 @@ def ad_crawl_export(spark: SparkSession, base: str) -> DataFrame:
     pages = pages_of_profiles(spark, captures, sites, [P.ADS])
     latest = latest_pages(pages)
     seeds = tables.seeds(spark, base).where(F.col("site") == "ads").select(normalize_url(F.col("url")).alias("norm_url")).distinct()
-    seed_pages = pages.join(latest.join(seeds, "norm_url").select("page_id"), "page_id", "left_semi")
-    found = spread(seed_pages).select("host", extract({"x": P.AD_LINKS}, F.col("html"), F.col("url")).alias("l"))
+    found = pages.select("page_id", "host", extract({"x": P.AD_LINKS}, F.col("html"), F.col("url")).alias("l"))
+    found = found.join(latest.join(seeds, "norm_url").select("page_id"), "page_id", "left_semi")
     links = found.select("host", F.explode("l.links").alias("link")).where(
         host_in_domain(url_host(F.col("link")), F.col("host"))
     ).select(normalize_url(F.col("link")).alias("norm_url")).distinct()
-    targets = cut_lineage(latest.join(links, "norm_url").select("page_id"))  # read by the size check and the join
-    recs = ad_records(join_small(pages, targets, "page_id", "left_semi"))
+    targets = latest.join(links, "norm_url").select("page_id")
+    recs = ad_records(pages).join(targets, "page_id", "left_semi")
     recs = attach_media(recs, "page_id", "photo_urls", first_downloads(tables.media_fetches(spark, base)), "photos")
     ads = first_per_key(recs.select(ad_id(F.col("url")).alias("ad_id"), "name", "price", "photos", "page_id"),
                         "ad_id", ["page_id"], ["name", "price", "photos"]).select(*AD_COLUMNS)

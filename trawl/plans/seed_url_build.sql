@@ -2,8 +2,8 @@ WITH s AS (
     SELECT DISTINCT site, keyword FROM seed_urls WHERE keyword IS NOT NULL
 ),
 q AS (
-    -- form encoding: space as '+', '*' kept, '~' encoded
-    SELECT site, keyword, replace(replace(replace(url_encode(keyword), '%20', '+'), '%2A', '*'), '~', '%7E') AS q FROM s
+    -- form encoding: space as '+'
+    SELECT site, keyword, replace(url_encode(keyword), '%20', '+') AS q FROM s
 )
 SELECT site, keyword,
     CASE site

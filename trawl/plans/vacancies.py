@@ -8,6 +8,7 @@ detail pages are reached by joining cleaned links with the page table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trawl import profiles as P
@@ -24,8 +25,8 @@ from trawl.functions.urls import (
     vacancy_id_slug_style,
 )
 from trawl.operators.crawl import chain_nodes, pagination_chains
-from trawl.operators.extract import explode_cards, extract, spread
-from trawl.operators.joins import first_per_key, join_small
+from trawl.operators.extract import explode_cards, extract
+from trawl.operators.joins import first_per_key
 from trawl.operators.merge import insert_new, union_sources
 from trawl.session import cut_lineage, scratch_path
 from trawl.sources import sinks, tables
@@ -50,7 +51,7 @@ def listing_cards(pages: DataFrame) -> DataFrame:
     One UDF pass per capture; copies of a page_id are dropped on the
     extracted arrays, never on the HTML.
     """
-    per_page = spread(pages).select(
+    per_page = pages.select(
         *PAGE_COLUMNS, extract(P.LISTING_CARDS, F.col("html"), F.col("url"), F.col("profile")).alias("cards"),
     ).dropDuplicates(["page_id"])
     return cards_of(per_page)
@@ -174,17 +175,19 @@ def _board_seeds(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def parsed_listing_pages(pages: DataFrame, specs: dict) -> DataFrame:
-    """Listing pages parsed once: next link, cards and detail links per page.
+def parsed_listing_pages(pages: DataFrame, specs: dict, current: DataFrame) -> DataFrame:
+    """Listing pages parsed once: next link, cards and detail links per ``current`` page.
 
-    The result is narrow (no HTML) and checkpointed, because the chain loop
-    and the card and link steps all read it.
+    Every page is parsed where it is read, and the narrow results are then
+    reduced to the current ones.  They are checkpointed, because the chain
+    loop and the card and link steps all read them.
     """
     return cut_lineage(
-        spread(pages)
+        pages
         .select(*PAGE_COLUMNS, extract(specs, F.col("html"), F.col("url"), F.col("profile")).alias("x"))
         .dropDuplicates(["page_id"])
         .select(*PAGE_COLUMNS, "x.next_url", "x.cards", "x.detail_links")
+        .join(current.select("page_id"), "page_id", "left_semi")
     )
 
 
@@ -200,10 +203,9 @@ def listing_chain_pages(spark: SparkSession, base: str, max_pages: int | None =
     captures = tables.captures(spark, base)
     sites = tables.sites(spark, base)
     pages = pages_of_profiles(spark, captures, sites, list(BOARDS))
-    latest = latest_pages(pages)
+    latest = cut_lineage(latest_pages(pages))  # narrow, read by the parse and the chain loop
     specs = P.LISTING_PAGE_SECOND_NEXT if second_next_on_b else P.LISTING_PAGE
-    current = pages.join(latest.select("page_id"), "page_id", "left_semi")
-    parsed = parsed_listing_pages(current, specs)
+    parsed = parsed_listing_pages(pages, specs, latest)
     chains = pagination_chains(_board_seeds(spark, base), chain_nodes(latest, parsed.select("page_id", "next_url")), max_pages)
     return chains, parsed, pages
 
@@ -218,22 +220,24 @@ def _reached_cards(chains: DataFrame, parsed: DataFrame) -> DataFrame:
     return vacancy_records(cards_of(_reached(chains, parsed)))
 
 
-def ingest_listings(spark: SparkSession, base: str, store_path: str) -> DataFrame:
-    """Run the listing ingest once against the store at ``store_path``.
-
-    Seeds are followed for at most five pages; unseen keys are appended to
-    the store (partitioned by site); a rerun appends nothing.
-    """
+def listing_records(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed cards of the listing pages reached from the seeds in at most five pages each."""
     chains, parsed, _ = listing_chain_pages(spark, base)
     records = _reached_cards(chains, parsed).where(F.col("key").isNotNull())
-    incoming = records.select(
+    return records.select(
         *STORE_COLUMNS, "site", ingested_at(F.to_timestamp(F.lit(AS_OF))).alias("ingested_at"),
         "fetched_at", "page_id", "pos",
     )
+
+
+def ingest_listings(incoming: DataFrame, store_path: str) -> DataFrame:
+    """Append the unseen keys of ``incoming`` to the store (partitioned by site); a rerun appends nothing."""
+    spark = incoming.sparkSession
     try:
         existing = sinks.read_store(spark, store_path)
-        existing.limit(1).collect()
-    except Exception:  # no store yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # a damaged store is not an empty one
         existing = spark.createDataFrame([], incoming.select("key").schema)
     new_rows = insert_new(existing, incoming, "key", ["fetched_at", "page_id", "pos"]).drop("fetched_at", "page_id", "pos")
     new_rows = cut_lineage(new_rows)  # fixed before the store it was checked against grows
@@ -244,8 +248,9 @@ def ingest_listings(spark: SparkSession, base: str, store_path: str) -> DataFram
 def vacancy_listing_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Keyed vacancy store from the boards' listing chains (first card per key wins)."""
     path = scratch_path(spark, "vacancy_listing_store")
-    ingest_listings(spark, base, path)
-    store = ingest_listings(spark, base, path)  # a rerun must leave the store unchanged
+    incoming = cut_lineage(listing_records(spark, base))
+    ingest_listings(incoming, path)
+    store = ingest_listings(incoming, path)  # a rerun must leave the store unchanged
     return store.select(*STORE_COLUMNS, "site", "ingested_at")
 
 
@@ -257,7 +262,7 @@ def salary_at_least(store: DataFrame, amount: int) -> DataFrame:
 def vacancy_salary_query(spark: SparkSession, base: str) -> DataFrame:
     """Vacancies in the listing store paying at least 100,000 on either bound."""
     path = scratch_path(spark, "vacancy_listing_store")
-    store = ingest_listings(spark, base, path)
+    store = ingest_listings(listing_records(spark, base), path)
     return salary_at_least(store, SALARY_THRESHOLD).select(
         "key", "title", "salary_min", "salary_max", "currency", "employer", "site"
     )
@@ -285,7 +290,7 @@ def vacancy_flat_export(spark: SparkSession, base: str) -> DataFrame:
 def vacancy_detail_links(spark: SparkSession, base: str) -> DataFrame:
     """Detail links selected on board listing pages, deduplicated per page."""
     pages = pages_of_profiles(spark, tables.captures(spark, base), tables.sites(spark, base), list(BOARDS))
-    per_page = spread(pages).select(
+    per_page = pages.select(
         "page_id", extract(P.DETAIL_LINKS, F.col("html"), F.col("url"), F.col("profile")).alias("d")
     ).dropDuplicates(["page_id"])
     rows = per_page.select("page_id", F.posexplode("d.links").alias("p", "link")).where(F.col("link").isNotNull())
@@ -294,7 +299,7 @@ def vacancy_detail_links(spark: SparkSession, base: str) -> DataFrame:
 
 def detail_records(pages: DataFrame) -> DataFrame:
     """Title and parsed salary from board detail pages (rows with a title)."""
-    per_page = spread(pages).select(
+    per_page = pages.select(
         "page_id", "url", "fetched_at", "host", "site", "profile", "label",
         extract(P.VACANCY_DETAIL, F.col("html"), F.col("url"), F.col("profile")).alias("d"),
     ).dropDuplicates(["page_id"])
@@ -333,13 +338,11 @@ def crawl_details(spark: SparkSession, base: str) -> DataFrame:
     found = found.select(canonical_url(normalize_url(F.col("raw_link"))).alias("link")).distinct()
     found = found.withColumn("match_url", canonical_url(F.col("link"), MATCH_DROP_PARAMS))
     latest = latest_pages(pages.withColumn("norm_url", canonical_url(F.col("norm_url"), MATCH_DROP_PARAMS)))
-    # narrow (link, page_id) pairs, fixed once: both the size check and the
-    # joins below read them, and they come out of an extraction pass
+    # narrow (link, page_id) pairs, fixed once: they come out of an extraction pass
     targets = cut_lineage(
         found.join(latest.select(F.col("norm_url").alias("match_url"), "page_id"), "match_url").drop("match_url")
     )
-    details = detail_records(join_small(pages, targets.select("page_id"), "page_id", "left_semi"))
-    out = targets.join(details, "page_id").select(
+    out = targets.join(detail_records(pages), "page_id").select(
         "title", "salary_min", "salary_max", "currency", "salary_kind", "link", F.col("label").alias("site")
     )
     return first_per_key(out, ["site", "link"], ["title"], ["title", "salary_min", "salary_max", "currency", "salary_kind"])

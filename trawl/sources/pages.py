@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from trawl.functions.urls import normalize_url, url_host, url_scheme
+from trawl.operators.extract import spread
 from trawl.operators.joins import drop_copies, join_small
 
 
@@ -22,13 +23,20 @@ def usable_condition(status: Column | None = None, html: Column | None = None) -
     return (status == 200) & html.isNotNull() & (F.length(html) > 0)
 
 
+def usable(captures: DataFrame) -> DataFrame:
+    """Usable rows.  A page table, known by its ``site`` column, holds no others, so no body is read to tell."""
+    if "site" in captures.columns:
+        return captures
+    return captures.where(usable_condition())
+
+
 def usable_captures(captures: DataFrame) -> DataFrame:
     """Usable rows with their normalised URL and host.
 
     Repeated page_id rows are still present; callers drop them on their
     narrow results (the copies are identical).
     """
-    return captures.where(usable_condition()).select(
+    return usable(captures).select(
         "page_id",
         "url",
         "fetched_at",
@@ -51,23 +59,18 @@ def pages_of_profiles(spark: SparkSession, captures: DataFrame, sites: DataFrame
     """Usable captures whose host maps to one of the given profiles.
 
     On a page table partitioned by ``site`` (see :func:`build_page_table`)
-    only the folders of the matching sites are read.
+    the join with the site directory prunes folders at run time, so only those
+    of the matching sites are read.  Rows are dealt to enough tasks here, at
+    the scan: later joins then carry extraction results, not bodies.
     """
     profiles = [profiles] if isinstance(profiles, str) else list(profiles)
+    captures = spread(captures)
     if "site" in captures.columns:
-        captures = captures.where(F.col("site").isin(site_codes(sites, profiles))).drop("site")
+        wanted = sites.where(F.col("profile").isin(profiles)).select("site")
+        captures = captures.join(wanted, "site", "left_semi")
     return with_sites(usable_captures(captures), sites).where(F.col("profile").isin(profiles))
 
 
-def site_codes(sites: DataFrame, profiles: list[str], max_rows: int = 10_000) -> list[str]:
-    """Site codes using the given profiles, read from the (small) site directory."""
-    codes = sites.where(F.col("profile").isin(profiles)).select("site").distinct()
-    rows = codes.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError("the site directory is too large to prune page folders by site")
-    return [r.site for r in rows]
-
-
 def latest_pages(usable: DataFrame) -> DataFrame:
     """Latest usable capture per normalised URL, on narrow columns only.
 
@@ -185,7 +188,7 @@ def first_success(captures: DataFrame) -> DataFrame:
 def site_dispatch(captures: DataFrame, sites: DataFrame) -> DataFrame:
     """Extraction profile per usable capture; unknown hosts get handled = false."""
     rows = (
-        captures.where(usable_condition())
+        usable(captures)
         .select("page_id", "url")
         .dropDuplicates(["page_id"])
         .withColumn("host", url_host(F.col("url")))
