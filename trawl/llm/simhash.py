@@ -26,6 +26,7 @@ from trawl.session import cut_lineage
 
 SEED = 42
 MEETING = 500_000  # most fingerprints that one comparison holds in memory (4 MB)
+GROUP_PARTS = 32  # tasks that share the members of one group
 PAIRWISE = 16  # up to here all members that meet are compared at once
 
 
@@ -183,10 +184,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, bits: int = 4) -> Da
     """
     marked = cut_lineage(documents.select("doc_id", fingerprint(documents["text"], shingle).alias("mark")))
     nodes = cut_lineage(marked.groupBy("mark").agg(F.min("doc_id").alias("first")))
-    roots = connected(close_pairs(nodes.select("mark"), bits))
-    rooted = nodes.join(roots, "mark", "left").select("mark", "first", F.coalesce("root", "mark").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("mark", "component_id")
+    linked = nodes.join(connected(close_pairs(nodes.select("mark"), bits)), "mark")
+    # a group may hold much of the table: its members are dealt to several tasks, each with the group's smallest id
+    parts = F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1)))
+    smallest = linked.groupBy("root").agg(F.min("first").alias("component_id")).withColumn("part", parts)
+    members = linked.select("mark", "root", F.pmod(F.xxhash64("mark"), F.lit(GROUP_PARTS)).cast("int").alias("part"))
+    members = members.join(smallest, ["root", "part"]).select("mark", F.struct("component_id").alias("group"))
+    alone = F.when(F.col("group").isNull(), F.col("first")).otherwise(F.col("group.component_id"))
+    groups = nodes.join(members, "mark", "left").select("mark", alone.alias("component_id"))
     return marked.join(groups, "mark").select("doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
 
 
