@@ -191,7 +191,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, bits: int = 4) -> Da
     members = linked.select("mark", "root", F.pmod(F.xxhash64("mark"), F.lit(GROUP_PARTS)).cast("int").alias("part"))
     members = members.join(smallest, ["root", "part"]).select("mark", F.struct("component_id").alias("group"))
     alone = F.when(F.col("group").isNull(), F.col("first")).otherwise(F.col("group.component_id"))
-    groups = nodes.join(members, "mark", "left").select("mark", alone.alias("component_id"))
+    # fixed first: the join below then has its own exchanges, whose large partitions (many copies of a text) Spark splits
+    groups = cut_lineage(nodes.join(members, "mark", "left").select("mark", alone.alias("component_id")))
     return marked.join(groups, "mark").select("doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
 
 
