@@ -54,6 +54,25 @@ def test_pagination_chains_cycles_cap_and_gaps(spark):
     assert uncapped.where("seed_url = 'u1'").count() == 3  # the cycle ends the chain
 
 
+def test_pagination_chains_match_a_walk(spark):
+    rng = random.Random(11)
+    urls = [f"p{i}" for i in range(80)]
+    after = {u: rng.choice([*urls, "missing", None]) for u in urls[:40]}
+    after |= dict(zip(urls[40:], [*urls[41:], "p77"]))  # 40 pages in a row that end in a cycle of three
+    nodes = spark.createDataFrame([(u, i, after[u]) for i, u in enumerate(urls)], "norm_url string, page_id bigint, next_norm string")
+    seeds = spark.createDataFrame([(u,) for u in urls[::3] + urls[40:42]], "seed_url string")
+    for cap in (None, 1, 2, 5, 8):
+        want = set()
+        for seed in urls[::3] + urls[40:42]:
+            url, seen = seed, []
+            while url in after and url not in seen and len(seen) != cap:
+                seen.append(url)
+                url = after[url]
+            want |= {(seed, n, u, urls.index(u)) for n, u in enumerate(seen, 1)}
+        got = [tuple(r) for r in pagination_chains(seeds, nodes, cap).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
 def _bfs(seeds, edges):
     adj = {}
     for s, d in edges:
