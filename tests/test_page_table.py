@@ -3,7 +3,8 @@
 import os
 
 from trawl.plans import mail, vacancies
-from trawl.sources.pages import build_page_table
+from trawl.sources import tables
+from trawl.sources.pages import build_page_table, split_captures, validate_captures
 
 
 def test_jobs_on_page_table(spark, data_dir, scratch):
@@ -16,3 +17,12 @@ def test_jobs_on_page_table(spark, data_dir, scratch):
     plan = vacancies.vacancy_cards(spark, located)._jdf.queryExecution().executedPlan().toString()
     filters = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
     assert any("site#" in f and "dynamicpruning" in f for f in filters), filters
+
+
+def test_log_without_valid_or_invalid_pages(spark, scratch):
+    sites = spark.createDataFrame([("a.example", "a", "p", None, None)], tables.SCHEMAS["sites"])
+    good, bad = (1, "http://a.example/", 1, 200, None, "<p>"), (2, "http://a.example/", 1, 404, None, None)
+    for rows, counts in (([good], (1, 0)), ([bad], (0, 1)), ([], (0, 0)), ([good, bad, good], (1, 1))):
+        log = spark.createDataFrame(rows, tables.SCHEMAS["captures"])
+        paths = split_captures(validate_captures(log, sites), scratch("split"))
+        assert tuple(spark.read.schema(log.schema).parquet(p).count() for p in paths) == counts

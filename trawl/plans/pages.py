@@ -42,13 +42,10 @@ CHAIN_CAP = 5
 def capture_validation(spark: SparkSession, base: str) -> DataFrame:
     """Valid pages and a quarantine with reasons, written apart and read back."""
     checked = page_source.validate_captures(tables.captures(spark, base), tables.sites(spark, base))
-    valid_path, bad_path = scratch_path(spark, "pages_valid"), scratch_path(spark, "pages_quarantine")
-    page_source.split_captures(checked, valid_path, bad_path)
-    valid = spark.read.parquet(valid_path).select(
-        "page_id", "url", "status", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")
-    )
-    bad = spark.read.parquet(bad_path).select("page_id", "url", "status", "valid", "reason")
-    return valid.unionByName(bad)
+    valid_path, quarantine_path = page_source.split_captures(checked, scratch_path(spark, "pages"))
+    schema, columns = "page_id bigint, url string, status int, reason string", ["page_id", "url", "status", "valid", "reason"]
+    valid = spark.read.schema(schema).parquet(valid_path).withColumn("valid", F.lit(True)).select(columns)
+    return valid.union(spark.read.schema(schema).parquet(quarantine_path).withColumn("valid", F.lit(False)).select(columns))
 
 
 def capture_first_success(spark: SparkSession, base: str) -> DataFrame:

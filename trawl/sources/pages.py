@@ -126,33 +126,38 @@ def validate_captures(captures: DataFrame, sites: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("_host", "_known")
 
 
-def split_captures(validated: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Write valid captures to the page table and the rest, with reasons, apart.
-
-    The page table is partitioned by site, so an extraction job for one
-    site reads only that site's folder.  Rows are not shuffled by site (one
-    site may hold most pages); each task sorts its rows to write one file
-    per site at a time.  Both paths must not exist yet.
+def split_captures(validated: DataFrame, folder: str) -> tuple[str, str]:
+    """Write valid captures and the rest, with reasons, as two tables in one pass.
+
+    Returns their paths, ``<folder>/valid=true`` (the page table) and
+    ``<folder>/valid=false`` (the quarantine).  Both are partitioned by site, so
+    an extraction job for one site reads only that site's folder.  Rows are not
+    shuffled by site (one site may hold most pages); each task sorts its rows
+    to write one file per site at a time.  ``folder`` must not exist yet.
     """
-    valid = validated.where("valid").drop("valid", "reason")
-    valid.sortWithinPartitions("site").write.mode("errorifexists").partitionBy("site").parquet(valid_path)
-    validated.where("NOT valid").write.mode("errorifexists").parquet(quarantine_path)
+    parts = ["valid", "site"]
+    validated.sortWithinPartitions(*parts).write.mode("errorifexists").partitionBy(*parts).parquet(folder)
+    written = validated.sparkSession.read.schema(validated.schema).parquet(folder)
+    paths = []
+    for valid in ("true", "false"):
+        paths.append(f"{folder}/valid={valid}")
+        if written.where(f"valid = {valid}").isEmpty():  # no row made this folder: leave an empty table there
+            validated.limit(0).drop("valid").write.parquet(paths[-1])
+    return paths[0], paths[1]
 
 
 def build_page_table(spark: SparkSession, base, out_dir: str) -> dict:
     """Validate the capture log once and write the page table for later jobs.
 
-    Valid captures (one row per page_id) go to ``<out_dir>/captures.parquet``
-    partitioned by site; the rest, with reasons, to
-    ``<out_dir>/quarantine.parquet``.  Returns table locations with
-    ``captures`` pointing at the page table: passed to any job instead of a
-    base folder, it makes each job read only its own sites' pages.
+    Valid captures (one row per page_id) and the quarantine of all others go to
+    ``<out_dir>/captures`` (see :func:`split_captures`).  Returns table
+    locations with ``captures`` pointing at the page table: passed to any job
+    instead of a base folder, it makes each job read only its own sites' pages.
     """
     from trawl.sources import tables
 
     checked = validate_captures(tables.captures(spark, base), tables.sites(spark, base))
-    pages_path = f"{out_dir.rstrip('/')}/captures.parquet"
-    split_captures(checked, pages_path, f"{out_dir.rstrip('/')}/quarantine.parquet")
+    pages_path, _ = split_captures(checked, f"{out_dir.rstrip('/')}/captures")
     if isinstance(base, str):
         return tables.locations(base, captures=pages_path)
     return {**base, "captures": pages_path}
