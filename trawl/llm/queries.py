@@ -80,8 +80,9 @@ def page_url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
     A page's label is the one of the document with its id.
     """
-    pages, labels = read(spark, base, "pages"), read(spark, base, "labels")
-    labelled = pages.join(labels, pages.page_id == labels.doc_id).select("url", (F.col("quality") == 0).alias("unwanted"))
+    pages = read(spark, base, "pages")
+    unwanted = read(spark, base, "labels").select(F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("unwanted"))
+    labelled = pages.select("page_id", "url").join(unwanted, "page_id").select("url", "unwanted")
     mined = url_rules.mine_rules(labelled)
     url = F.col("url")
     parts = pages.select("page_id", url_rules.host_of(url).alias("host"), url_rules.path_of(url).alias("path"), url_rules.matches_rules(url, mined).alias("unwanted"))
