@@ -87,3 +87,31 @@ def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
         return _packed(plain.encode_ordinary(first)) + b"".join(map(word_ids, words))
 
     return encode
+
+
+@lru_cache(maxsize=2)
+def plain_encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """Function from a text to its ids, where the strings of special tokens are ordinary text."""
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_str(tokenizer_json)
+    whole.no_truncation()
+    whole.no_padding()
+    whole.encode_special_tokens = True
+    ranks = _merge_ranks(json.loads(tokenizer_json))
+    if ranks is None:
+        return lambda text: whole.encode(text, add_special_tokens=False).ids
+    ordinary = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda text: whole.encode(text, add_special_tokens=False).ids if UNUSUAL.search(text) else ordinary(text)
+
+
+def token_bytes(tokenizer_json: str) -> list[bytes]:
+    """The bytes of every id of a byte-level vocabulary; empty for special tokens."""
+    spec, letters = json.loads(tokenizer_json), _byte_letters()
+    vocab, special = spec["model"]["vocab"], {t["content"] for t in spec["added_tokens"]}
+    found = [b""] * (1 + max([*vocab.values(), *(t["id"] for t in spec["added_tokens"])]))
+    for piece, i in vocab.items():
+        if piece not in special:
+            found[i] = bytes(letters[c] for c in piece)
+    return found

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trawl.llm import decontamination, hilbert_shards, language_profiles, packing, quality_ranking, rule_cascade, simhash, token_counts, toxicity, url_rules
+from trawl.llm import decontamination, filter_audit, hilbert_shards, language_profiles, mixing, packing, quality_ranking, rule_cascade, simhash, token_alignment, token_counts, toxicity, url_rules
 from trawl.llm.texts import remainder
 from trawl.session import scratch_path
 
@@ -121,3 +121,22 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Words that each document gives to a training mix with set shares of its sources."""
+    mixed = mixing.mix_sources(read(spark, base, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How two tokenizers cut every document, scored by how often their tokens correspond in the corpus."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    aligned, _ = token_alignment.align_corpus(read(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), groups=digest)
+    links = F.col("n_a") + F.col("n_b") - F.col("n_groups")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", links.alias("n_links"), "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What each quality filter removes at every step of every order of the filters, by source."""
+    return filter_audit.audit_filters(read(spark, base, "documents"), read(spark, base, "labels"))
