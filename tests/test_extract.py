@@ -129,3 +129,15 @@ def test_gate_never_skips_a_page_that_can_match(spark):
         want = _extract_one(h, "https://x.example/", spec)
         assert got[i] == want, h
     assert got[1]["next"] == "/3" and got[2]["cards"] == [{"t": "named"}]
+
+
+def test_deepest_match_wins():
+    """Made-up nests of elements: neither a later sibling nor an outer element is taken."""
+    from trawl.functions import dom
+    from trawl.operators.extract import DEEPEST, Field, _read_field
+
+    body = Field((dom.step("div", cls="m"), dom.step("div")), pick=DEEPEST)
+    read = lambda html: _read_field(dom.parse_html(html), body, None)
+    assert read('<div class="m"><div>x<div>A</div></div><div>B</div></div>') == "A"
+    assert read('<div class="m"><div>A</div><div>B</div></div>') == "A"
+    assert read('<div class="m"></div>') is None

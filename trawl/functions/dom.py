@@ -70,6 +70,13 @@ class Element:
         self.order = order
         self.end = order
 
+    def depth(self) -> int:
+        """Number of elements around this one."""
+        above, n = self.parent, 0
+        while above is not None:
+            above, n = above.parent, n + 1
+        return n
+
     def own_text(self) -> str:
         return "".join(c for c in self.children if isinstance(c, str))
 

@@ -25,6 +25,9 @@ from trawl.functions.urls import join_url
 from trawl.session import ship_package
 
 
+DEEPEST = "deepest"
+
+
 @dataclass(frozen=True)
 class Field:
     """What to read for one output field.
@@ -32,13 +35,14 @@ class Field:
     selector: tuple of :class:`dom.Step`.
     value: 'own' text, 'full' text, 'texts' (text nodes) or '@attribute'.
     pick: 1-based index of the match to keep (negative counts from the
-        end), or None to keep every match.
+        end), DEEPEST for the one inside most elements (the first of several),
+        or None to keep every match.
     resolve: resolve the value as a link against the page URL.
     """
 
     selector: tuple
     value: str = "full"
-    pick: int | None = 1
+    pick: int | str | None = 1
     resolve: bool = False
 
     @property
@@ -68,7 +72,9 @@ resolve_link = join_url
 
 def _read_field(scope: dom.Element, spec: Field, base: str | None):
     matches = dom.select(scope, spec.selector)
-    if spec.pick is not None:
+    if spec.pick == DEEPEST:
+        matches = [max(matches, key=dom.Element.depth)] if matches else []
+    elif spec.pick is not None:
         idx = spec.pick - 1 if spec.pick > 0 else len(matches) + spec.pick
         matches = matches[idx : idx + 1] if 0 <= idx < len(matches) else []
     values = []

@@ -42,20 +42,3 @@ def last_per_key(df: DataFrame, key, order: list[str], payload: list[str] | None
     best = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_best"))
     return best.select(*keys, "_best.*")
 
-
-def drop_copies(df: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """One row per ``key``, for tables where rows equal in ``key`` are copies.
-
-    Keys that occur more than once are found from the key column alone
-    (a narrow, partially aggregated scan).  When that set is proven small,
-    rows with a unique key pass through without any shuffle and only the
-    repeated ones are deduplicated; otherwise every row is shuffled by key.
-    Wide rows (page bodies) are thus moved only when they are copies.
-    """
-    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
-    if repeated.limit(max_rows + 1).count() > max_rows:
-        return df.dropDuplicates([key])
-    repeated = F.broadcast(repeated)
-    once = df.join(repeated, key, "left_anti")
-    copies = df.join(repeated, key, "left_semi").dropDuplicates([key])
-    return once.unionByName(copies)

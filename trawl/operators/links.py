@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, functions as F
 from trawl.functions.urls import drop_fragment, host_in_domain, normalize_url, url_host
 from trawl.operators.extract import links, spread
 from trawl.operators.joins import join_small
-from trawl.sources.pages import latest_pages, usable_captures
+from trawl.session import cut_lineage
+from trawl.sources.pages import is_page_table, latest_pages, usable_captures
+from trawl.sources.rows import with_addresses, without_copies
 
 # Article rules of the two news portals.
 EIGHT_DIGIT_SEGMENT = r"/[0-9]{8}/"
@@ -25,15 +27,21 @@ def page_links(captures: DataFrame) -> DataFrame:
 
     Columns: page_id, src_url, pos (1-based), href (entities decoded,
     untrimmed), url (resolved, fragment kept; null if unresolvable), plus
-    fetched_at of the capture.  Repeated page_id rows count once.
+    fetched_at of the capture.  Repeated page_id rows count once: they are
+    left out before pages are parsed, and a page table has none.  So no row is
+    shuffled between the scan and the edges.
     """
-    usable = spread(usable_captures(captures))
-    per_page = usable.select(
+    if is_page_table(captures):
+        captures = spread(captures)
+    else:
+        captures = without_copies(spread(with_addresses(captures)), "page_id")
+    per_page = usable_captures(captures).select(
         "page_id", F.col("url").alias("src_url"), "fetched_at", links(F.col("html"), F.col("url")).alias("links")
-    ).dropDuplicates(["page_id"])
+    )
+    # posexplode would have Spark test the links for emptiness first, and so parse every page twice
     return per_page.select(
-        "page_id", "src_url", "fetched_at", F.posexplode("links").alias("p", "l")
-    ).select(
+        "page_id", "src_url", "fetched_at", F.posexplode_outer("links").alias("p", "l")
+    ).where(F.col("p").isNotNull()).select(
         "page_id", "src_url", (F.col("p") + 1).cast("int").alias("pos"), F.col("l.href").alias("href"),
         F.col("l.url").alias("url"), "fetched_at",
     )
@@ -90,10 +98,15 @@ def follow_links(link_urls: DataFrame, captures: DataFrame, url_col: str = "url"
 
     URLs compare after trimming, lower-casing scheme and host and removing
     the fragment.  Adds target_page_id; links without a page drop out.
+
+    Every page may link the same URL.  The pages are therefore fixed before the
+    join: both of its sides are then plain shuffles, and adaptive execution
+    deals the links of a hot URL to several tasks.
     """
     latest = latest_pages(
         usable_captures(captures).withColumn("norm_url", drop_fragment(F.col("norm_url")))
-    ).select(F.col("norm_url").alias("_target"), F.col("page_id").alias("target_page_id"))
+    )
+    latest = cut_lineage(latest.select(F.col("norm_url").alias("_target"), F.col("page_id").alias("target_page_id")))
     keyed = link_urls.withColumn("_target", drop_fragment(normalize_url(F.col(url_col))))
     return keyed.join(latest, "_target").drop("_target")
 

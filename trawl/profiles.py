@@ -10,7 +10,7 @@ its layout.
 from __future__ import annotations
 
 from trawl.functions.dom import step
-from trawl.operators.extract import Extraction, Field
+from trawl.operators.extract import DEEPEST, Extraction, Field
 
 BOARD_A = "vacancy_board_a"
 BOARD_B = "vacancy_board_b"
@@ -187,7 +187,7 @@ MAIL_PAGE = Extraction(fields={
     "email": Field(_sel(step("span", cls="letter-contact")), "@title"),
     "date_raw": Field(_sel(step("div", cls="letter__date"))),
     "subject": Field(_sel(step("h2", cls="thread__subject thread__subject_pony-mode"))),
-    "body": Field(_sel(step("div", cls="js-helper js-readmsg-msg"), step("div"), step("div"), step("div"), step("div")), pick=-1),
+    "body": Field(_sel(step("div", cls="js-helper js-readmsg-msg"), step("div"), step("div"), step("div"), step("div")), pick=DEEPEST),
     "signature": Field(_sel(step("div", equals={"data-signature-widget": "content"}))),
 })
 

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from trawl.functions.urls import normalize_url, url_host, url_scheme
 from trawl.operators.extract import spread
-from trawl.operators.joins import drop_copies, join_small
+from trawl.operators.joins import join_small
+from trawl.session import cut_lineage
+from trawl.sources.rows import ADDRESS, FILE, rows_at, with_addresses, without_copies
 
 
 def usable_condition(status: Column | None = None, html: Column | None = None) -> Column:
@@ -23,15 +25,23 @@ def usable_condition(status: Column | None = None, html: Column | None = None) -
     return (status == 200) & html.isNotNull() & (F.length(html) > 0)
 
 
+def is_page_table(captures: DataFrame) -> bool:
+    """Whether the captures are a table that :func:`build_page_table` wrote, known by its ``site`` column.
+
+    Such a table is guaranteed to hold usable captures only, and each page_id once.
+    """
+    return "site" in captures.columns
+
+
 def usable(captures: DataFrame) -> DataFrame:
-    """Usable rows.  A page table, known by its ``site`` column, holds no others, so no body is read to tell."""
-    if "site" in captures.columns:
+    """Usable rows.  A page table holds no others, so no body is read to tell."""
+    if is_page_table(captures):
         return captures
     return captures.where(usable_condition())
 
 
 def usable_captures(captures: DataFrame) -> DataFrame:
-    """Usable rows with their normalised URL and host.
+    """Usable rows with their normalised URL and host, and their addresses if the captures have them.
 
     Repeated page_id rows are still present; callers drop them on their
     narrow results (the copies are identical).
@@ -43,6 +53,7 @@ def usable_captures(captures: DataFrame) -> DataFrame:
         "html",
         normalize_url(F.col("url")).alias("norm_url"),
         url_host(F.col("url")).alias("host"),
+        *[c for c in ADDRESS if c in captures.columns],
     )
 
 
@@ -88,21 +99,19 @@ def latest_pages(usable: DataFrame) -> DataFrame:
 def page_snapshot(captures: DataFrame, sites: DataFrame) -> DataFrame:
     """The current page table: latest usable capture per URL, with its site.
 
-    The body travels through one partial ``max_by`` keyed by URL; counts
-    come from a separate narrow aggregate.
+    The captures that stay are chosen, counted and given their sites on narrow
+    columns; their bodies are then taken where they lie.
     """
+    captures = with_addresses(captures)
     usable = usable_captures(captures)
-    counts = (
-        usable.select("norm_url", "page_id").dropDuplicates(["page_id"]).groupBy("norm_url").agg(F.count("*").alias("captures"))
-    )
-    best = usable.groupBy("norm_url").agg(
-        F.max_by(F.struct("page_id", "fetched_at", "host", "html"), F.struct("fetched_at", "page_id")).alias("w")
+    at = F.struct("page_id", "fetched_at", "host", *ADDRESS)
+    best = usable.select("norm_url", "page_id", at.alias("at")).dropDuplicates(["page_id"]).groupBy("norm_url").agg(
+        F.max_by("at", F.struct("at.fetched_at", "at.page_id")).alias("at"), F.count("*").alias("captures")
     )
-    snap = best.join(counts, "norm_url").select(
-        F.col("norm_url").alias("url"), "w.page_id", "w.fetched_at", "w.host", "w.html", "captures"
+    chosen = with_sites(best.select(F.col("norm_url").alias("url"), "at.*", "captures"), sites)
+    return rows_at(captures.select("html", *ADDRESS), chosen).select(
+        "url", "page_id", "fetched_at", "host", "site", "profile", "html", "captures"
     )
-    snap = with_sites(snap, sites)
-    return snap.select("url", "page_id", "fetched_at", "host", "site", "profile", "html", "captures")
 
 
 def validate_captures(captures: DataFrame, sites: DataFrame) -> DataFrame:
@@ -114,7 +123,7 @@ def validate_captures(captures: DataFrame, sites: DataFrame) -> DataFrame:
     code (null for unknown hosts).
     """
     known = sites.select(F.col("host").alias("_known"), "site").dropDuplicates(["_known"])
-    rows = drop_copies(captures.drop("site"), "page_id").withColumn("_host", url_host(F.col("url")))
+    rows = without_copies(with_addresses(captures).drop("site"), "page_id").withColumn("_host", url_host(F.col("url")))
     rows = join_small(rows, known, F.col("_host") == F.col("_known"), "left")
     scheme = url_scheme(F.col("url"))
     reason = (
@@ -169,25 +178,23 @@ def first_success(captures: DataFrame) -> DataFrame:
     The success is the smallest (fetched_at, attempt, page_id) with status
     200.  attempts counts distinct page_ids, failures those not 200.
     """
-    rows = drop_copies(captures, "page_id").withColumn("nurl", normalize_url(F.col("url")))
+    captures = with_addresses(captures)
+    rows = captures.select(
+        "page_id", normalize_url(F.col("url")).alias("nurl"), "status", "attempt", "fetched_at", *ADDRESS
+    ).dropDuplicates(["page_id"])
     ok = F.col("status") == 200
-    agg = rows.groupBy("nurl").agg(
+    found = cut_lineage(rows.groupBy(F.col("nurl").alias("url")).agg(
         F.min_by(
-            F.when(ok, F.struct("page_id", "attempt", "fetched_at", "html")),
+            F.when(ok, F.struct("page_id", "attempt", "fetched_at", *ADDRESS)),
             F.when(ok, F.struct("fetched_at", "attempt", "page_id")),
         ).alias("s"),
         F.count("*").alias("attempts"),
         F.count(F.when(~ok, 1)).alias("failures"),
-    )
-    return agg.select(
-        F.col("nurl").alias("url"),
-        F.col("s.page_id").alias("page_id"),
-        F.col("s.attempt").alias("attempt"),
-        F.col("s.fetched_at").alias("fetched_at"),
-        F.col("s.html").alias("html"),
-        "attempts",
-        "failures",
-    )
+    ).select("url", "s.*", "attempts", "failures"))
+    won = rows_at(captures.select("html", *ADDRESS), found.where(F.col(FILE).isNotNull()))
+    lost = found.where(F.col(FILE).isNull()).withColumn("html", F.lit(None).cast("string"))
+    columns = ["url", "page_id", "attempt", "fetched_at", "html", "attempts", "failures"]
+    return won.select(columns).union(lost.select(columns))
 
 
 def site_dispatch(captures: DataFrame, sites: DataFrame) -> DataFrame:
