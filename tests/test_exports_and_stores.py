@@ -4,6 +4,7 @@ import csv
 import glob
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -14,7 +15,7 @@ from trawl.functions.urls import form_encode
 from trawl.operators.merge import upsert
 from trawl.plans import api, vacancies
 from trawl.sources import sinks
-from trawl.streaming.stores import read_batches
+from trawl.streaming.stores import all_inserted, current_snapshot, insert_new_sink
 
 
 def test_csv_keeps_every_character(spark, scratch):
@@ -64,12 +65,17 @@ def test_a_late_record_changes_only_older_columns(spark):
 
 def test_a_damaged_store_is_not_an_empty_one(spark, scratch):
     path = scratch("store")
-    assert read_batches(spark, path) is None
+    with pytest.raises(ValueError):
+        all_inserted(spark, path)
+    insert_new_sink(path, lambda b: b, "key", ["n"], ["key", "n"])(spark.createDataFrame([("k", 1)], "key string, n int"), 0)
+    assert all_inserted(spark, path).count() == 1
+    shutil.copytree(f"{path}/log".removeprefix("file:"), f"{(gone := scratch('gone'))}/log".removeprefix("file:"))  # a store without its data
+    path = scratch("listings")
     incoming = spark.createDataFrame([("k", "site", 1, 1, 1)], "key string, site string, fetched_at int, page_id int, pos int")
     assert vacancies.ingest_listings(incoming, path).count() == 1
     assert vacancies.ingest_listings(incoming, path).count() == 1
     os.makedirs(broken := scratch("broken"))
-    for read in (lambda: read_batches(spark, broken), lambda: vacancies.ingest_listings(incoming, broken)):
+    for read in (lambda: all_inserted(spark, gone), lambda: current_snapshot(spark, gone).count(), lambda: vacancies.ingest_listings(incoming, broken)):
         with pytest.raises(AnalysisException):
             read()
 

@@ -3,6 +3,8 @@
 import random
 from collections import deque
 
+import pytest
+
 from trawl.operators.crawl import pagination_chains, shortest_depths
 from trawl.operators.scroll import final_links, window_links
 
@@ -139,3 +141,15 @@ def test_previous_row_with_composite_order_and_bucket(spark):
     day = F.floor(F.unix_micros(F.col("ts")) / F.lit(86_400_000_000))
     got = {(r.k, r.pid): r.prev_v for r in with_previous(df, "k", ["ts", "pid"], ["v"], bucket=day).collect()}
     assert got == {("a", 1): None, ("a", 3): 20, ("a", 0): 10, ("a", 5): 30, ("b", 9): None}
+
+
+@pytest.mark.parametrize("links_at_once", [1, 3, 16])
+def test_depths_of_a_long_tail(spark, links_at_once):
+    """Pages many links away: the same result however many links a round follows."""
+    draw = random.Random(links_at_once)
+    name = "n{:03d}".format
+    links = [(name(draw.randrange(40)), name(draw.randrange(40))) for _ in range(70)]
+    links += [(name(k), name(k + 1)) for k in range(40, 70)] + [(name(5), name(40)), (name(60), name(42))]
+    seeds = [name(5), name(2), name(50)]
+    found = shortest_depths(spark.createDataFrame([(u,) for u in seeds], "url string"), spark.createDataFrame(links, "src string, dst string"), links_at_once)
+    assert sorted(map(tuple, found.collect())) == _bfs(seeds, links)

@@ -8,6 +8,8 @@ from trawl.operators.joins import first_per_key
 from trawl.operators.merge import upsert
 from trawl.plans import vacancies
 from trawl.streaming import jobs
+from trawl.streaming import stores
+from trawl.streaming.stores import all_inserted, current_snapshot, insert_new_sink, unused_folders, upsert_sink
 
 SITES = "host string, site string, profile string, label string, key_prefix string"
 CAPS = "page_id bigint, url string, attempt int, status int, fetched_at timestamp, html string"
@@ -109,3 +111,76 @@ def test_vacancy_cards_of_made_up_pages(spark):
     assert r.link == "https://jobs.example/vacancy/14" and r.key == "jb14"
     assert recs[(2, 2)].salary_kind == "negotiable"
     assert vacancies.salary_at_least(spark.createDataFrame([(None, 100000)], "salary_min bigint, salary_max bigint"), 100000).count() == 1
+
+
+def _bucket_files(store):
+    """Data files of an upsert store with their modification times."""
+    import pathlib
+
+    return {str(f): f.stat().st_mtime_ns for f in pathlib.Path(store.removeprefix("file:"), "data").rglob("*.parquet")}
+
+
+def test_upsert_store_writes_only_the_buckets_of_its_keys(spark, scratch):
+    store, columns = scratch("buckets"), ["key", "v", "w", "t"]
+    frame = lambda rows: spark.createDataFrame(rows, "key string, v string, w int, t int")
+    first = frame([(f"k{i}", "old", i, 1) for i in range(200)])
+    second = frame([("k7", "new", None, 2), ("k7", "mid", 5, 1), ("brand new", "x", None, 2)])
+    sink = upsert_sink(store, lambda b: b, "key", ["t"], columns, buckets=16)
+    sink(first, 0)
+    before = _bucket_files(store)
+    sink(second, 1)
+    after = _bucket_files(store)
+    assert before.items() <= after.items() and len({f.rsplit("/", 2)[1] for f in after.keys() - before.keys()}) <= 2
+    sink(second, 1)  # a replay
+    sink(frame([]), 2)  # a batch without records
+    assert _bucket_files(store) == after
+
+    want = {tuple(r) for r in upsert(None, first.unionByName(second), "key", ["t"]).select(*columns).collect()}
+    assert {tuple(r) for r in current_snapshot(spark, store).select(*columns).collect()} == want
+    assert {tuple(r) for r in current_snapshot(spark, store, up_to=0).select(*columns).collect()} == {tuple(r) for r in first.collect()}
+
+    old = unused_folders(spark, store, since=2)
+    assert 1 <= len(old) <= 2 and unused_folders(spark, store, since=0) == []
+    read = {f.split("file:")[-1] for f in current_snapshot(spark, store).inputFiles()}
+    assert not any(folder.removeprefix("file:") in f for folder in old for f in read)
+
+
+def test_interrupted_upsert_is_merged_anew(spark, scratch):
+    """A batch that wrote buckets but no log line did not happen."""
+    store = scratch("interrupted")
+    sink = upsert_sink(store, lambda b: b, "key", ["t"], ["key", "v", "t"], buckets=4)
+    frame = lambda rows: spark.createDataFrame(rows, "key string, v string, t int")
+    sink(frame([("a", "1", 1)]), 0)
+    frame([("a", "half written", 9)]).write.parquet(f"{store}/data/folder=1-stopped/bucket=0")
+    sink(frame([("a", "2", 2)]), 1)
+    assert [(r.key, r.v) for r in current_snapshot(spark, store).collect()] == [("a", "2")]
+
+
+def test_insert_reads_only_batches_that_may_hold_its_keys(spark, scratch, monkeypatch):
+    store, read = scratch("filtered"), []
+    plain = stores._Store.read
+    monkeypatch.setattr(stores._Store, "read", lambda self, parts: read.append({f.split("-")[0] for f, _ in parts}) or plain(self, parts))
+    frame = lambda rows: spark.createDataFrame(rows, "key string, v string, t int")
+    sink = insert_new_sink(store, lambda b: b, "key", ["t"], ["key", "v", "t"], buckets=4)
+    for batch in range(3):
+        sink(frame([(f"{batch}/{i}", "first", i) for i in range(300)]), batch)
+    assert read == [set(), set()]  # no batch holds keys of another
+    read.clear()
+    sink(frame([("1/7", "late", 0), ("new", "b", 2), ("new", "a", 1), (None, "x", 0)]), 3)
+    assert read == [{"1"}]
+    sink(frame([("other", "replayed", 1)]), 3)  # a batch id that is known adds nothing
+    sink(frame([]), 4)
+    found = {r.key: r.v for r in all_inserted(spark, store).collect()}
+    assert len(found) == 901 and found["1/7"] == "first" and found["new"] == "a"
+    assert all_inserted(spark, store).count() == 901
+
+
+def test_bloom_filter_has_no_false_negatives():
+    import numpy as np
+
+    draw = np.random.default_rng(3)
+    for n in (1, 2, 1000, 50_000):
+        held, others = draw.integers(-(2**63), 2**63, n), draw.integers(-(2**63), 2**63, 100_000)
+        bits = stores.bloom_filter(held)
+        assert stores.may_hold(bits, held).all()
+        assert stores.may_hold(bits, others).mean() < (0.001 if n > 2 else 0.05)
