@@ -29,28 +29,23 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column) -> Column:
     """Number of words inside 3-word windows that occur twice or more in the text.
 
-    Each window becomes one number: a hash rounded down to a multiple of the
-    word count, plus its position.  Sorting brings equal windows together, and
-    the positions come back as remainders.
+    Sorting the windows by their hash brings equal ones together; each keeps its
+    position, from which the words that they cover are counted.
     """
-    n = F.size(words).cast("long")
+    window = lambda word, i: F.struct(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at"))
 
-    def code(word: Column, i: Column) -> Column:
-        window = F.shiftright(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)), 1)
-        return window - F.pmod(window, n) + i
+    def covered(sorted_windows: Column) -> Column:
+        hash_at = lambda k: F.get(sorted_windows, k)["hash"]
 
-    def covered(codes: Column) -> Column:
-        def again(c: Column, k: Column) -> Column:
-            start = c - F.pmod(c, n)
-            near = lambda other: (other >= start) & (other < start + n)
-            return F.coalesce(near(F.get(codes, k + 1)), F.lit(False)) | (F.coalesce(near(F.get(codes, F.greatest(k - 1, F.lit(0)))), F.lit(False)) & (k > 0))
+        def again(w: Column, k: Column) -> Column:
+            return F.coalesce(hash_at(k + 1) == w["hash"], F.lit(False)) | ((k > 0) & (hash_at(F.greatest(k - 1, F.lit(0))) == w["hash"]))
 
-        positions = F.array_sort(F.transform(F.filter(codes, again), lambda c: F.pmod(c, n)))
-        gap = lambda at, p, j: F.least(F.lit(WINDOW).cast("long"), F.coalesce(F.get(at, j + 1) - p, F.lit(WINDOW).cast("long")))
+        positions = F.sort_array(F.transform(F.filter(sorted_windows, again), lambda w: w["at"]))
+        gap = lambda at, p, j: F.least(F.lit(WINDOW), F.coalesce(F.get(at, j + 1) - p, F.lit(WINDOW)))
         return _let(positions, lambda at: F.aggregate(F.transform(at, lambda p, j: gap(at, p, j)), F.lit(0).cast("long"), lambda total, x: total + x))
 
-    windows = F.slice(F.transform(words, code), F.lit(1), F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))
-    return F.when(n > WINDOW, _let(F.sort_array(windows), covered)).otherwise(F.lit(0).cast("long"))
+    windows = F.slice(F.transform(words, window), F.lit(1), F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))
+    return F.when(F.size(words) > WINDOW, _let(F.sort_array(windows), covered)).otherwise(F.lit(0).cast("long"))
 
 
 def text_statistics(text: Column) -> Column:
