@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
-from trawl.session import scratch_path
+from trawl.operators.joins import join_small
+from trawl.session import cut_lineage, scratch_path
 
 BITS = 4  # cells of a dimension: 2 ** BITS
 
@@ -74,27 +75,28 @@ def write_shards(documents: DataFrame, path: str, shards: int, dimensions: list[
     Row counts of shards differ by one at most.  ``slot`` numbers the rows of a
     shard from 0.  Within a cell, equal texts are neighbours, then ids decide.
     An input column named shard or slot is kept under that name with ``_input``
-    added.  ``path`` must not exist.
+    added, as often as it takes to be new.  ``path`` must not exist.
     """
     spark = documents.sparkSession
     for name in ("shard", "slot"):
         if name in documents.columns:
-            documents = documents.withColumnRenamed(name, f"{name}_input")
+            free = f"{name}_input"
+            while free in documents.columns:
+                free += "_input"
+            documents = documents.withColumnRenamed(name, free)
     order = [curve_position(documents, dimensions), F.xxhash64("text"), F.col("doc_id")]
     sorted_path = scratch_path(spark, "curve")
     documents.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(sorted_path)
 
     # files are runs of the order: a row's rank is the rows of earlier files plus its place in its own
-    ordered = spark.read.schema(documents.schema).parquet(sorted_path)
-    sizes = ordered.groupBy(F.col("_metadata.file_name").alias("file")).count().orderBy("file").collect()
-    total, before = 0, {}
-    for row in sizes:
-        before[int(row.file.split("-")[1])] = total
-        total += row["count"]
-    starts = F.array(*[F.lit(before.get(k, 0)).cast("long") for k in range(max(before, default=0) + 1)])
-    file_number = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("integer")
-    rank = F.element_at(starts, file_number + 1) + F.col("_metadata.row_index")
-    shard = F.floor(rank * shards / max(total, 1)).cast("integer")
+    ordered = spark.read.schema(documents.schema).parquet(sorted_path).select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    part = lambda pattern: F.regexp_extract("_file", pattern, 1).cast("long")
+    in_order = Window.orderBy(part(r"^part-(\d+)"), part(r"-c(\d+)"), "_file")  # a task may write several files
+    sizes = ordered.groupBy("_file").count()
+    files = cut_lineage(sizes.select("_file", (F.sum("count").over(in_order) - F.col("count")).alias("_before"), F.sum("count").over(Window.partitionBy()).alias("_total")))
+    placed = join_small(ordered, files, "_file")
+    rank, total = F.col("_before") + F.col("_row"), F.col("_total")
+    shard = F.floor(rank * shards / total).cast("integer")
     first = F.ceil(shard.cast("long") * total / shards)
-    ordered.select("*", (rank - first).alias("slot"), shard.alias("shard")).write.partitionBy("shard").parquet(path)
-    return spark.read.schema(documents.schema.add("slot", "long").add("shard", "integer")).parquet(path)
+    placed.select(*documents.columns, (rank - first).alias("slot"), shard.alias("shard")).write.partitionBy("shard").parquet(path)
+    return spark.read.schema(T.StructType([*documents.schema]).add("slot", "long").add("shard", "integer")).parquet(path)
