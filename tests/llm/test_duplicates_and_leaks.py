@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -94,16 +95,41 @@ def test_benchmark_hits(spark):
     edited = items[1].split()
     edited[4:5], edited[20:21] = ["new", "words"], []
     halved = " ".join(items[2].split()[:15])
-    texts = [noise[0] + " " + items[0].upper() + "! " + noise[1], noise[2] + " " + " ".join(edited), halved + " " + noise[3], noise[4], None, "", items[0] + " " + items[0] + " " + items[1]]
+    texts = [noise[0] + " " + items[0].upper() + "! " + noise[1], noise[2] + " " + " ".join(edited), halved + " " + noise[3], noise[4], None, "", items[0] + " " + items[0] + " " + items[1], "one tiny quiz here"]
     docs = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
-    benchmark = spark.createDataFrame([*enumerate(items), (0, items[0]), (8, None), (9, ""), (10, "a b"), (None, items[3])], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (0, items[0]), (8, None), (9, ""), (10, "Tiny quiz"), (11, "tiny quizzes"), (None, items[3])], "item_id long, text string")
     hits = docs.select("item_id", F.inline(decontamination.benchmark_hits(docs["text"], benchmark))).collect()
-    assert sorted((h.item_id, h.item, h.edits) for h in hits) == [(0, 0, 0), (1, 1, 3), (6, 0, 0), (6, 1, 0)]
+    assert sorted((h.item_id, h.item, h.edits) for h in hits) == [(0, 0, 0), (1, 1, 3), (6, 0, 0), (6, 1, 0), (7, 10, 0)]
     first = next(h for h in hits if h.item_id == 0)
     assert (first.first_word, first.last_word) == (200, 229)
     assert docs.select(F.size(decontamination.benchmark_hits(docs["text"], benchmark.limit(0)))).distinct().collect()[0][0] == 0
 
 
+def test_hits_have_the_fewest_edits(monkeypatch):
+    """Every item within its budget is found, at its least distance to any part of the text."""
+    draw = random.Random(9)
+    for _ in range(400):
+        items = [(k, " ".join(draw.choices("abcdef", k=draw.randint(1, 25)))) for k in range(4)]
+        text = draw.choices("abcdefgh", k=draw.randint(0, 60))
+        for _, item in items[:2]:
+            copy = item.split()
+            for _ in range(draw.randint(0, 5)):
+                copy[draw.randrange(len(copy)) : draw.randrange(len(copy)) + 1] = draw.choices("abcx", k=draw.randint(1, 2))
+            text += copy + draw.choices("gh", k=3)
+        found = {h["item"]: h["edits"] for h in decontamination._finder(tuple(items))(" ".join(text))}
+        least = {k: edit_distance(item.split(), text) for k, item in items}
+        assert found == {k: n for k, n in least.items() if n <= int(len(items[k][1].split()) * 0.2)}
+
+
+def test_texts_of_one_item_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 8)
+    texts = ["a b c d e f", "k l m n o p"]
+    benchmark = spark.createDataFrame([(1, texts[0]), (2, "q r s t u v"), (1, texts[1]), (3, texts[0])], "item_id long, text string")
+    docs = spark.createDataFrame([(" ".join(texts),)], "text string")
+    hits = docs.select(F.inline(decontamination.benchmark_hits(docs["text"], benchmark))).collect()
+    assert sorted((h.item, h.edits) for h in hits) == [(1, 0), (3, 0)]
+
+
 def test_rule_statistics(spark):
     draw = random.Random(4)
     texts = [None, "", " \n\t", "a", "a b c", "a b c a b c", "a a a a a a", "x\n\nx\n x\nx", "#a$ |<b>", "é\u00a0é é"]
@@ -138,9 +164,19 @@ def test_hilbert_curve_visits_neighbours():
         assert all(sum(abs(a - b) for a, b in zip(cells[i], cells[i + 1])) == 1 for i in range(len(cells) - 1))
 
 
-def test_shards(spark, scratch):
-    rows = [(i if i % 50 else None, f"text {i % 7}" if i % 9 else None, ["en", "de", None][i % 3], i % 40, i) for i in range(203)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long, slot int").repartition(5)
+@pytest.mark.parametrize("rows_per_file", [0, 7])
+def test_shards(spark, scratch, rows_per_file):
+    """The same law holds where Spark cuts what a task writes into several files."""
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", rows_per_file)
+    try:
+        shards_hold_the_law(spark, scratch)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+
+
+def shards_hold_the_law(spark, scratch):
+    rows = [(i if i % 50 else None, f"text {i % 7}" if i % 9 else None, ["en", "de", None][i % 3], i % 40, i, 0, 0) for i in range(203)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long, slot int, shard int, shard_input int").repartition(5)
     found = hilbert_shards.write_shards(docs, scratch("shards"), 8, ["n_chars", "lang"]).collect()
     sizes = Counter(r.shard for r in found)
     assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) <= 1

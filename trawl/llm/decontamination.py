@@ -6,8 +6,8 @@ than that budget, at least one piece must survive unchanged, so exact hits of
 pieces find every candidate place.  Myers' bit-parallel edit distance, with
 words as symbols, then verifies the place.
 
-Case and punctuation do not count.  An item of fewer than ``MIN_WORDS`` words
-identifies nothing and is not searched for.
+Case and punctuation do not count.  An item of fewer than five words has no
+budget: it must occur as it is.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from trawl.llm.texts import per_text
 
-MIN_WORDS = 5
 EDITS_PER_WORD = 0.2
 BLOCK_WORDS = 500_000  # words of benchmark text searched for at once, about 100 MB per worker
 WORD = re.compile(r"\w+")
@@ -93,6 +92,7 @@ def _finder(items: tuple[tuple[int, str], ...]):
         line = f" {' '.join(words)} "
         starts: list[int] = []
         best: dict[int, dict] = {}
+        tried: set[tuple[int, int]] = set()
         for end, (length, places) in automaton.iter(line):
             if not starts:  # the place of every word, only for a text with a hit
                 starts = [0]
@@ -103,8 +103,9 @@ def _finder(items: tuple[tuple[int, str], ...]):
                 item, pattern = items[i][0], split[i]
                 budget = int(len(pattern) * EDITS_PER_WORD)
                 known = best.get(item)
-                if known and (known["edits"] == 0 or known["first_word"] <= at <= known["last_word"]):
+                if (i, at - offset) in tried or known and known["edits"] == 0:
                     continue
+                tried.add((i, at - offset))
                 begin = max(0, at - offset - budget)
                 edits, stop = nearest(pattern, words[begin : at - offset + len(pattern) + budget])
                 if edits <= budget and (not known or edits < known["edits"]):
@@ -116,16 +117,18 @@ def _finder(items: tuple[tuple[int, str], ...]):
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
-    """Items in blocks of bounded size, fetched partition by partition."""
+    """Items in blocks of bounded size, fetched partition by partition; the texts of one id stay together."""
     block: dict[tuple[int, str], None] = {}
-    size = 0
-    for row in benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text").toLocalIterator():
+    size, last = 0, None
+    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
+    for row in items.orderBy("item_id").toLocalIterator():
         words = words_of(row.text)
-        if len(words) < MIN_WORDS:
+        if not words:
             continue
-        if size + len(words) > BLOCK_WORDS and block:
+        if size + len(words) > BLOCK_WORDS and block and row.item_id != last:
             yield tuple(sorted(block))
             block, size = {}, 0
+        last = row.item_id
         block[(row.item_id, " ".join(words))] = None
         size += len(words)
     if block:
@@ -139,8 +142,8 @@ def _hits(text: Column, block: tuple[tuple[int, str], ...]) -> Column:
 def benchmark_hits(text: Column, benchmark: DataFrame) -> Column:
     """Array of the benchmark items found in each whole text: item, edits, first and last word.
 
-    Each item counts once, at its closest match.  An item id that occurs with
-    several texts in one block counts once too.  A null text has no hits.
+    Each item id counts once, at the closest match of any of its texts.  A null
+    text has no hits.
     """
     found = [_hits(text, block) for block in _blocks(benchmark)]
     return F.concat(*found) if found else F.array().cast(HITS)
