@@ -47,7 +47,7 @@ def _packed(ids) -> bytes:
     return np.asarray(ids, "<u4").tobytes()
 
 
-class _WordIds(dict):
+class WordIds(dict):
     """Packed ids of a word after a space, or of a word that starts with a line break."""
 
     def __init__(self, encode: Callable[[str], list[int]]) -> None:
@@ -75,7 +75,7 @@ def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     if ranks is None:
         return lambda text: _packed(whole.encode(text, add_special_tokens=False).ids)
     plain = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    word_ids = _WordIds(plain.encode_ordinary).__getitem__
+    word_ids = WordIds(plain.encode_ordinary).__getitem__
     special = [t["content"] for t in spec["added_tokens"]]
 
     def encode(text: str) -> bytes:

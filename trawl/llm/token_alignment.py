@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from trawl.llm.byte_tokens import plain_encoder, token_bytes
+from trawl.llm.byte_tokens import DOUBLED, UNUSUAL, WordIds, plain_encoder, token_bytes
 from trawl.operators.joins import join_small
 from trawl.session import cut_lineage, scratch_path, ship_package
 
@@ -51,7 +51,10 @@ class Aligner:
         self.encode = plain_encoder(tokenizer_json), processor.encode
         self.bytes = token_bytes(tokenizer_json), [bytes([int(p[3:5], 16)]) if processor.is_byte(i) else p.replace(SPACE_MARK, " ").encode() for i, p in enumerate(pieces)]
         self.lengths = [np.array([len(b) for b in table], np.int64) for table in self.bytes]
-        self.cuttable = not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
+        self.cuttable = not any(SPACE_MARK in p.lstrip(SPACE_MARK) or "\n" in p for p in pieces)
+        # ids of a word after a space, or of one that starts with a line break, where B puts a space of its own
+        ids = processor.encode
+        self.words = WordIds(self.encode[0]).__getitem__, WordIds(lambda w: ids(w[1:]) if w[0] == " " else ids(w)[1:]).__getitem__
         # ids as text, followed by a comma, by the end of a group's A tokens, or by the end of the group
         a, b = map(len, self.bytes)
         self.written = [f"{i}{end}" for n, ends in ((a, ",|"), (b, ",;")) for end in ends for i in range(n)]
@@ -67,6 +70,19 @@ class Aligner:
             start = cut.end()
         yield text[start:]
 
+    def ids(self, part: str) -> list[np.ndarray] | None:
+        """A and B ids of a space and the part; None if they do not give back its bytes."""
+        whole = " " + part
+        if self.cuttable and not UNUSUAL.search(part) and not DOUBLED.search(whole) and whole[-1] != " ":
+            words = part.replace("\n", " \n").split(" ")
+            ids = [np.frombuffer(b"".join(map(own, words)), "<u4").astype(np.int64) for own in self.words]
+            if all(lengths[own].sum() == len(whole.encode()) for lengths, own in zip(self.lengths, ids)):
+                return ids  # such texts have no other form of the same length
+        ids = [self.encode[0](whole), self.encode[1](part)]
+        if any(b"".join(map(table.__getitem__, own)) != whole.encode() for table, own in zip(self.bytes, ids)):
+            return None
+        return [np.array(own, np.int64) for own in ids]
+
     def align(self, text: str) -> tuple[int, int, int, str, np.ndarray] | None:
         """Numbers of A tokens, B tokens and groups, the groups as text, and the links as A id << 32 | B id.
 
@@ -74,21 +90,24 @@ class Aligner:
         """
         totals, groups, links = np.zeros(3, np.int64), [], []
         for part in self.parts(text) if text else ():
-            ids = [self.encode[0](" " + part), self.encode[1](part)]
-            whole = b" " + part.encode()
-            if any(b"".join(map(table.__getitem__, own)) != whole for table, own in zip(self.bytes, ids)):
+            found = self.ids(part)
+            if found is None:
                 return None
-            a, b = (np.array(own, np.int64) for own in ids)
-            ends_a, ends_b = self.lengths[0][a].cumsum(), self.lengths[1][b].cumsum()
-            ends = np.union1d(ends_a, ends_b)  # between two of these lies one link
-            at_a, at_b = ends_a.searchsorted(ends), ends_b.searchsorted(ends)
-            links.append(a[at_a] << 32 | b[at_b])
-            common = ends[ends_a[at_a] == ends_b[at_b]]
-            group_a, group_b = common.searchsorted(ends_a), common.searchsorted(ends_b)
-            tokens = np.concatenate((a + len(self.bytes[0]) * (ends_a == common[group_a]), 2 * len(self.bytes[0]) + b + len(self.bytes[1]) * (ends_b == common[group_b])))
-            order = np.concatenate((2 * group_a, 2 * group_b + 1)).argsort(kind="stable")
-            groups.append("".join(map(self.written.__getitem__, tokens[order].tolist())))
-            totals += len(a), len(b), len(common)
+            a, b = found
+            marks = np.zeros(len(part.encode()) + 2, np.int8)  # bytes where a token of A (1), of B (2) or of both (3) has ended
+            marks[self.lengths[0][a].cumsum()] = 1
+            marks[self.lengths[1][b].cumsum()] += 2
+            marks = marks[marks > 0]  # each of these ends one link
+            in_a, in_b, both = marks != 2, marks != 1, marks == 3
+            before_a, before_b, before = in_a.cumsum(), in_b.cumsum(), both.cumsum() - both
+            links.append(a[before_a - in_a] << 32 | b[before_b - in_b])
+            # in each group, the A tokens come first: they stand behind the B tokens of earlier groups
+            tokens = np.empty(len(a) + len(b), np.int64)
+            earlier = np.concatenate(([0], before_b[both]))[before[in_a]]
+            tokens[np.arange(len(a)) + earlier] = a + len(self.bytes[0]) * both[in_a]
+            tokens[np.arange(len(b)) + before_a[both][before[in_b]]] = 2 * len(self.bytes[0]) + b + len(self.bytes[1]) * both[in_b]
+            groups.append("".join(map(self.written.__getitem__, tokens.tolist())))
+            totals += len(a), len(b), both.sum()
         return (*totals.tolist(), "".join(groups)[:-1], np.concatenate(links)) if links else None
 
 
@@ -218,10 +237,10 @@ def _scored(documents: pa.Table, postings: pa.Table) -> pa.Table:
     sums, best = np.zeros(BLOCK, np.int64), np.zeros(BLOCK, np.int64)
     if len(postings):
         links, leads = (postings[c].to_numpy() for c in ("links", "leads"))
-        marked, further = (postings[c].combine_chunks() for c in ("documents", "further"))
-        maps = [(set_places(marked), 1)]
-        for k in range(max(map(len, further), default=0)):
-            plane = pa.array([planes[k] if k < len(planes) else b"" for planes in further.to_pylist()], pa.binary())
+        further = postings["further"].to_pylist()
+        maps = [(set_places(postings["documents"].combine_chunks()), 1)]
+        for k in range(max(map(len, further))):
+            plane = pa.array([planes[k] if k < len(planes) else b"" for planes in further], pa.binary())
             maps.append((set_places(plane), 1 << k))
         for (row, place), times in maps:
             np.add.at(sums, place, links[row] * times)
