@@ -1,7 +1,9 @@
-"""Logistic regression on bounded training matrices."""
+"""Logistic regression on bounded training samples."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 
@@ -10,22 +12,30 @@ def sigmoid(x):
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> np.ndarray:
-    """Weights that minimise mean logistic loss plus an L2 penalty, by accelerated gradient steps.
+    """Weights that minimise mean logistic loss plus an L2 penalty.
 
     ``x`` has one row per example and no intercept of its own; ``y`` is 0 or 1.
     """
-    n, width = x.shape
-    weights = np.zeros(width, x.dtype)
+    return descend(lambda w: x @ w, lambda r: x.T @ r.astype(x.dtype), np.zeros(x.shape[1], x.dtype), y, penalty, steps)
+
+
+def descend(forward: Callable, backward: Callable, start: np.ndarray, y: np.ndarray, penalty: float, steps: int) -> np.ndarray:
+    """Logistic regression by accelerated gradient steps, for examples known only by two products.
+
+    ``forward`` gives every example's sum for given weights, ``backward`` every
+    feature's sum for given example values, so a sparse table need not be filled in.
+    """
+    n, weights = len(y), start
     if n == 0:
         return weights
-    direction = np.ones(width, x.dtype)
+    direction = np.ones_like(start)
     for _ in range(15):  # largest curvature, for the step length
-        direction = x.T @ (x @ direction)
+        direction = backward(forward(direction))
         direction /= np.linalg.norm(direction) or 1
-    curvature = float(np.linalg.norm(x @ direction) ** 2) / n / 4 * 1.1 + penalty
+    curvature = float(np.linalg.norm(forward(direction)) ** 2) / n / 4 * 1.1 + penalty
     ahead = weights
     for k in range(steps):
-        gradient = x.T @ (sigmoid(x @ ahead) - y).astype(x.dtype) / n + penalty * ahead
+        gradient = backward(sigmoid(forward(ahead)) - y) / n + penalty * ahead
         new = ahead - gradient / curvature
         ahead = new + k / (k + 3) * (new - weights)
         weights = new

@@ -3,131 +3,143 @@
 A text's feature for an n-gram is the number of its distinct words that hold
 the n-gram, multiplied by the n-gram's naive Bayes log-count ratio between
 toxic and other texts.  A logistic regression weighs these scaled features.
-The score of a text is then a sum over its distinct words, and each worker
+The score of a text is then a sum over its distinct words, and each task
 remembers the words it has weighed.
+
+N-grams are kept as 64-bit hashes, so a model is two arrays, and words of any
+length are read whole, in parts.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from math import fsum
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame
 
-from trawl.llm.fitting import fit_logistic, sigmoid
+from trawl.llm.fitting import descend, sigmoid
 from trawl.llm.texts import labelled_texts, per_text
 
 SIZES = (3, 7)  # shortest and longest n-gram, word edges included
-REMEMBERED = 400_000  # words whose weight a worker keeps
+REMEMBERED = 400_000  # words whose weight a task keeps
+PART = 1 << 18  # characters hashed at once
+BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(r"[^\W\d_]+")
 
 
 def distinct_words(text: str) -> set[str]:
-    """Lower-case runs of letters, up to 40 letters with an edge mark on both sides.
-
-    A longer run is cut into overlapping parts, so that nothing of it is lost.
-    """
-    words = set(WORD.findall(text.lower()))
-    long = [w for w in words if len(w) > 40]
-    for w in long:
-        words.remove(w)
-        words.update(w[i : i + 40] for i in range(0, len(w), 40 - SIZES[1]))
-    return words
-
-
-def ngrams(word: str) -> set[str]:
-    """Distinct n-grams of a word between edge marks."""
-    marked = f"_{word}_"
-    return {marked[i : i + n] for n in range(SIZES[0], SIZES[1] + 1) for i in range(len(marked) - n + 1)}
+    """Lower-case runs of letters."""
+    return set(WORD.findall(text.lower()))
+
+
+def _gram_hashes(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(place of the word, hash) for the n-grams of words between edge marks, repeats included."""
+    codes = np.frombuffer(("_" + "_ _".join(words) + "_").encode("utf-32-le", "surrogatepass"), np.uint32)
+    before = 0  # words that end before this part
+    for a in range(0, len(codes), PART):
+        part = codes[a : a + PART + SIZES[1] - 1]
+        letter = part != 32
+        word = before + np.cumsum(~letter[:PART])
+        inside, hashes = letter, part.astype(np.uint64)
+        for n in range(2, min(SIZES[1], len(part)) + 1):
+            inside = inside[:-1] & letter[n - 1 :]
+            hashes = hashes[:-1] * BASE + part[n - 1 :]
+            if n >= SIZES[0]:
+                use = np.flatnonzero(inside[:PART])
+                yield word[use], hashes[use]
+        before = int(word[-1])
+
+
+def held_grams(words: Sequence[str], grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair (place of the word, place of the n-gram) where a word holds one of the sorted hashes ``grams``."""
+    pairs = [np.empty(0, np.int64)]
+    for word, hashes in _gram_hashes(words) if len(words) and len(grams) else ():
+        place = np.minimum(np.searchsorted(grams, hashes), len(grams) - 1)
+        known = grams[place] == hashes
+        pairs.append(np.unique(word[known] * len(grams) + place[known]))
+    return np.divmod(np.unique(np.concatenate(pairs)), max(1, len(grams)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weight of each n-gram (its ratio included) and the intercept."""
+    """Sorted n-gram hashes, the weight of each (its ratio included) and the intercept."""
 
-    weights: dict[str, float]
+    grams: np.ndarray
+    weights: np.ndarray
     intercept: float
 
 
-class _WordWeights(dict):
-    def __init__(self, weights: dict[str, float]) -> None:
-        super().__init__()
-        self.weigh = weights.get
+def _scorer(model: ToxicityModel) -> Callable[[str], float]:
+    remembered: dict[str, float] = {}
 
-    def __missing__(self, word: str) -> float:
-        total = sum(self.weigh(g, 0.0) for g in ngrams(word))
-        if len(self) < REMEMBERED:
-            self[word] = total
-        return total
+    def score(text: str) -> float:
+        words = distinct_words(text)
+        new = [w for w in words if w not in remembered]
+        word, gram = held_grams(new, model.grams)
+        weighed = np.bincount(word, model.weights[gram], len(new)).tolist()
+        total = fsum([*(remembered[w] for w in words if w in remembered), *weighed])  # exact: the order of a set does not matter
+        if len(remembered) < REMEMBERED:
+            remembered.update((w, x) for w, x in zip(new, weighed) if len(w) <= 40)
+        return float(sigmoid(model.intercept + total))
 
+    return score
 
-@lru_cache(maxsize=2)
-def _scorer(grams: tuple[str, ...], weights: tuple[float, ...], intercept: float):
-    weigh = _WordWeights(dict(zip(grams, weights))).__getitem__
-    # sorted: the same sum whatever order a set has
-    return lambda text: float(sigmoid(intercept + sum(sorted(map(weigh, distinct_words(text))))))
 
+def _evidence(toxic: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Likelihood ratio statistic (G) of each n-gram's two counts against the shares of all n-grams."""
+    seen, share = toxic + other, toxic.sum() / (toxic.sum() + other.sum())
+    part = lambda counts, expected: counts * np.log(np.maximum(counts, 1e-9) / expected)
+    return 2 * (part(toxic, seen * share) + part(other, seen * (1 - share)))
 
-def log_count_ratios(rows: DataFrame, keep: int, smoothing: float = 1.0) -> dict[str, float]:
-    """Log-count ratio of the ``keep`` n-grams that tell the two labels apart best.
 
-    ``rows`` has (words, label).  Counts are taken over every row: first by
-    word, then by n-gram, so a frequent word is counted before it is cut up.
-    N-grams are ranked by the likelihood ratio of their two counts.
-    """
-    by_word = rows.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("seen"))
-    marked = F.concat(F.lit("_"), "word", F.lit("_"))
-    cut = F.flatten(F.transform(F.sequence(F.lit(SIZES[0]), F.least(F.lit(SIZES[1]), F.length(marked))), lambda n: F.transform(F.sequence(F.lit(1), F.length(marked) - n + 1), lambda i: F.substring(marked, i, n))))
-    counts = by_word.select(F.explode(F.array_distinct(cut)).alias("gram"), "toxic", "seen").groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
-    counts = counts.where(F.col("seen") >= 5).select("gram", "toxic", (F.col("seen") - F.col("toxic")).alias("other"))
-    counts = counts.persist()
-    try:
-        toxic, other, kinds = counts.agg(F.sum("toxic"), F.sum("other"), F.count("*")).first()
-        if not toxic or not other:
-            return {}
-        share = toxic / (toxic + other)
-        seen = F.col("toxic") + F.col("other")
-        gain = F.col("toxic") * F.log((F.col("toxic") + 1e-9) / (seen * share)) + F.col("other") * F.log((F.col("other") + 1e-9) / (seen * (1 - share)))
-        ratio = F.log((F.col("toxic") + smoothing) / (toxic + smoothing * kinds)) - F.log((F.col("other") + smoothing) / (other + smoothing * kinds))
-        return {r.gram: r.ratio for r in counts.select("gram", ratio.alias("ratio"), gain.alias("gain")).orderBy(F.desc("gain"), "gram").limit(keep).collect()}
-    finally:
-        counts.unpersist()
-
-
-def fit_toxicity(documents: DataFrame, labels: DataFrame, use: Column, limit: int = 10_000, keep: int = 1_500) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, use: Column, limit: int = 10_000, evidence: float = 40.0, smoothing: float = 1.0) -> ToxicityModel:
     """Learn from at most ``limit`` labelled documents among the label rows that ``use`` selects.
 
-    ``keep`` bounds the n-grams of the model, and with ``limit`` the training
-    matrix (limit x keep numbers).  Without texts of both kinds no text
-    scores 0.5 or more.
+    The distinct words of these documents are read once.  Every n-gram enters
+    the model whose counts in toxic and other texts differ beyond chance: at
+    the default ``evidence``, one n-gram in four billion would by luck.  Without
+    texts of both kinds no text scores 0.5 or more.
     """
     words = per_text(lambda: lambda text: sorted(distinct_words(text)), "array<string>", pa.list_(pa.string()))
     sample = labelled_texts(documents, labels, "toxic", use, limit)
-    ratios = log_count_ratios(sample.select("label", words(sample.text).alias("words")), keep)
-    if not ratios:
-        return ToxicityModel({}, -2.0)
-    place = {g: i for i, g in enumerate(sorted(ratios))}
-
-    def held(text: str) -> list[int]:
-        return [place[g] for w in distinct_words(text) for g in ngrams(w) if g in place]
-
-    rows = sample.select("label", per_text(lambda: held, "array<int>", pa.list_(pa.int32()))(sample.text).alias("held")).toArrow()
-    x = np.zeros((rows.num_rows, len(place) + 1), np.float32)
-    at = 0
-    for chunk in rows["held"].chunks:
-        lengths = np.diff(chunk.offsets.to_numpy())
-        np.add.at(x, (np.repeat(np.arange(at, at + len(chunk)), lengths), chunk.flatten().to_numpy()), 1)
-        at += len(chunk)
-    scale = np.array([ratios[g] for g in place] + [1.0], np.float32)
-    x[:, -1] = 1
-    weights = fit_logistic(x * scale, rows["label"].to_numpy(), penalty=1e-5, steps=600) * scale
-    return ToxicityModel({g: float(weights[i]) for g, i in place.items()}, float(weights[-1]))
+    rows = sample.select("label", words(sample.text).alias("words")).toArrow().combine_chunks()
+    toxic = rows["label"].to_numpy().astype(float)
+    if not 0 < toxic.sum() < len(toxic):
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -2.0)
+
+    lists = rows["words"].chunk(0)
+    text = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    coded = lists.flatten().dictionary_encode()
+    word, vocabulary = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    found = [*_gram_hashes(vocabulary)] or [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+    grams, gram = np.unique(np.concatenate([h for _, h in found]), return_inverse=True)
+    holder, gram = np.divmod(np.unique(np.concatenate([w for w, _ in found]) * len(grams) + gram), max(1, len(grams)))
+
+    # a text's count of an n-gram is a sum over its words, so both tables stay sparse
+    def by_gram(values: np.ndarray) -> np.ndarray:
+        return np.bincount(gram, np.bincount(word, values[text], len(vocabulary))[holder], len(grams))
+
+    def by_text(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(text, np.bincount(holder, weights[gram], len(vocabulary))[word], len(lists))
+
+    counts = by_gram(toxic), by_gram(1 - toxic)
+    ratio = np.subtract(*(np.log((c + smoothing) / (c.sum() + smoothing * len(grams))) for c in counts))
+    telling = _evidence(*counts) >= evidence
+    grams, ratio, held = grams[telling], ratio[telling], telling[gram]
+    holder, gram = holder[held], (np.cumsum(telling) - 1)[gram[held]]
+    used = np.isin(word, holder)
+    text, word = text[used], word[used]
+
+    forward = lambda w: by_text(w[:-1] * ratio) + w[-1]
+    backward = lambda r: np.append(by_gram(r) * ratio, r.sum())
+    weights = descend(forward, backward, np.zeros(len(grams) + 1), toxic, penalty=1e-5, steps=300)
+    return ToxicityModel(grams, weights[:-1] * ratio, float(weights[-1]))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """Toxicity of each whole text from 0 to 1; null counts as empty."""
-    grams, weights = tuple(model.weights), tuple(model.weights.values())
-    return per_text(lambda: _scorer(grams, weights, model.intercept), "double", pa.float64())(text)
+    return per_text(lambda: _scorer(model), "double", pa.float64())(text)
