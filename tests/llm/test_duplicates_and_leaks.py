@@ -164,6 +164,18 @@ def test_hilbert_curve_visits_neighbours():
         assert all(sum(abs(a - b) for a, b in zip(cells[i], cells[i + 1])) == 1 for i in range(len(cells) - 1))
 
 
+def test_cells_follow_whole_values(spark):
+    """Made-up addresses that share a long start lie in cells of equal size, in their order."""
+    draw = random.Random(6)
+    urls = [f"https://example.org/{draw.randrange(400):04}" for _ in range(1000)] + [None] * 200 + ["https://example.org/hot"] * 500
+    docs = spark.createDataFrame([(u,) for u in urls], "url string").repartition(6)
+    ordered, edges = sorted(urls, key=lambda u: u or ""), hilbert_shards._text_edges(docs, "url", 16)
+    assert edges == [ordered[-(-k * len(urls) // 16) - 1] for k in range(1, 16)]
+    cells = docs.select("url", hilbert_shards.curve_position(docs, ["url"]).alias("cell")).distinct().collect()
+    assert {r.url: r.cell for r in cells} == {u: sum((u or "") > (e or "") for e in edges) for u in set(urls)}
+    assert hilbert_shards._text_edges(docs.limit(0), "url", 16) == []
+
+
 @pytest.mark.parametrize("rows_per_file", [0, 7])
 def test_shards(spark, scratch, rows_per_file):
     """The same law holds where Spark cuts what a task writes into several files."""

@@ -82,6 +82,31 @@ def test_packed_pieces_rebuild_every_document(spark, partitions):
     assert own == sorted(ids[: (len(ids) - 1) % 32 + 1] for ids in want)
 
 
+def test_few_climbing_sequences_are_enough(monkeypatch):
+    """As few sequences as if every underfull one climbed, over a tree of 64 tasks."""
+    draw = np.random.default_rng(4)
+    tasks = [np.minimum(draw.lognormal(5.5, 1.2, 1500).astype(int) + 1, 2048) for _ in range(64)]
+
+    def sequences(climbing):
+        monkeypatch.setattr(packing, "CLIMBING", climbing)
+        final, level = 0, tasks
+        while True:
+            passed = []
+            for lengths in level:
+                bins, _ = packing.best_fit(lengths, 2048)
+                fills = np.bincount(bins, lengths).astype(int)
+                still = packing._still_open(fills, 2048)
+                final += int((~still).sum())
+                passed.append(fills[still])
+            if len(level) == 1:
+                return final + len(passed[0])
+            level = [np.concatenate(passed[k : k + packing.FAN_IN]) for k in range(0, len(passed), packing.FAN_IN)]
+
+    every = sequences(10**9)
+    assert sequences(2_000) == every and sequences(10) <= every + 1
+    assert every <= sum(t.sum() for t in tasks) / (2048 * packing.NEARLY_FULL) + 1
+
+
 def test_packing_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id string, text string")
     assert packing.pack_documents(empty, os.path.join(FOLDER, "byte_bpe_50k.json")).collect() == []

@@ -43,28 +43,39 @@ def hilbert_position(point: tuple[int, ...], bits: int) -> int:
     return sum(((x[i] ^ turn) >> b & 1) << b * len(x) + len(x) - 1 - i for i in range(len(x)) for b in range(bits))
 
 
-def _number(frame: DataFrame, column: str) -> Column:
-    """A number in the order of the column: text by its first six bytes, null before everything."""
-    if frame.schema[column].dataType.typeName() == "string":
-        start = F.rpad(F.hex(F.substring(F.encode(column, "utf-8"), 1, 6)), 12, "0")
-        value = F.conv(start, 16, 10).cast("double")
-    else:
-        value = F.col(column).cast("double")
-    return F.coalesce(value, F.lit(float("-inf")))
+def _text_edges(frame: DataFrame, column: str, cells: int) -> list[str | None]:
+    """Values of a text column that end each of ``cells`` runs of about equal row counts, but the last; null comes first.
+
+    Distinct values are sorted whole and their counts summed up in that order.
+    """
+    values = frame.groupBy(column).count().orderBy(F.asc_nulls_first(column))
+    values = cut_lineage(values.select(F.col(column).alias("value"), "count", F.spark_partition_id().alias("part")))
+    parts = values.groupBy("part").agg(F.sum("count").alias("rows"))  # one row per task of the sort
+    before = parts.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("before"), F.sum("rows").over(Window.partitionBy()).alias("total"))
+    upto = F.col("before") + F.sum("count").over(Window.partitionBy("part").orderBy(F.asc_nulls_first("value")))
+    ranked = join_small(values, before, "part").select("value", "total", "count", upto.alias("upto"))
+    run = lambda rows: F.least(F.floor(rows * cells / F.col("total")), F.lit(cells - 1))
+    ends = ranked.select("value", "upto", (run(F.col("upto")) - run(F.col("upto") - F.col("count"))).alias("times")).where("times > 0")
+    return [r.value for r in sorted(ends.collect(), key=lambda r: r.upto) for _ in range(r.times)]
 
 
 def curve_position(frame: DataFrame, dimensions: list[str], bits: int = BITS) -> Column:
-    """Position of each row's cell; cell edges are quantiles over all rows of ``frame``.
+    """Position of each row's cell; cell edges are quantiles over all rows of ``frame``, null before everything.
 
     The curve is a table of 2 ** (bits * dimensions) entries: keep that product at 16 or less.
     """
     cells = 1 << bits
     shares = [k / cells for k in range(1, cells)]
-    edges = frame.agg(*[F.percentile_approx(_number(frame, d), shares, 10_000).alias(f"d{i}") for i, d in enumerate(dimensions)]).first()
+    texts = {d for d in dimensions if frame.schema[d].dataType.typeName() == "string"}
+    value = {d: F.col(d) if d in texts else F.coalesce(F.col(d).cast("double"), F.lit(float("-inf"))) for d in dimensions}
+    edges = {d: _text_edges(frame, d, cells) for d in texts}
+    if numbers := [d for d in dimensions if d not in texts]:
+        edges |= zip(numbers, frame.agg(*[F.percentile_approx(value[d], shares, 10_000) for d in numbers]).first())
     cell = F.lit(0)
     for i, d in enumerate(dimensions):
-        for edge in edges[i] or []:
-            cell = cell + F.when(_number(frame, d) > edge, cells ** (len(dimensions) - 1 - i)).otherwise(0)
+        for edge in edges[d] or []:
+            beyond = value[d].isNotNull() if edge is None else value[d] > edge
+            cell = cell + F.when(beyond, cells ** (len(dimensions) - 1 - i)).otherwise(0)
     curve = [hilbert_position(point, bits) for point in product(range(cells), repeat=len(dimensions))]
     return F.element_at(F.array(*map(F.lit, curve)), cell + 1)
 

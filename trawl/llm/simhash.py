@@ -158,7 +158,9 @@ def connected(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every mark's larger neighbours
     are linked to its smallest neighbour, then its smaller ones are.  Each
-    round is checkpointed, so a lost executor repeats one round only.
+    round is checkpointed, so a lost executor repeats one round only.  So are
+    the smallest neighbours: both sides of a join then have exchanges of their
+    own, and Spark shares the links of one hot mark among several tasks.
     """
     links, before = cut_lineage(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()), None
     while True:
@@ -167,9 +169,9 @@ def connected(links: DataFrame) -> DataFrame:
             return links.select(F.col("u").alias("mark"), F.col("v").alias("root")).union(links.select("v", "v").distinct())
         before = now
         both = links.union(links.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        least = cut_lineage(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
+        large = cut_lineage(both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = cut_lineage(large.groupBy("u").agg(F.min("v").alias("m")))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = cut_lineage(small.union(least.select("u", "m")).distinct())
 
