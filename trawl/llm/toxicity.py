@@ -19,10 +19,11 @@ from math import fsum
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
 from trawl.llm.fitting import descend, sigmoid
 from trawl.llm.texts import labelled_texts, per_text
+from trawl.session import cut_lineage
 
 SIZES = (3, 7)  # shortest and longest n-gram, word edges included
 REMEMBERED = 400_000  # words whose weight a task keeps
@@ -89,53 +90,67 @@ def _scorer(model: ToxicityModel) -> Callable[[str], float]:
     return score
 
 
-def _evidence(toxic: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Likelihood ratio statistic (G) of each n-gram's two counts against the shares of all n-grams."""
-    seen, share = toxic + other, toxic.sum() / (toxic.sum() + other.sum())
-    part = lambda counts, expected: counts * np.log(np.maximum(counts, 1e-9) / expected)
-    return 2 * (part(toxic, seen * share) + part(other, seen * (1 - share)))
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (word, toxic, seen) to the sums of both counts by n-gram, for each batch of words."""
+    for batch in batches:
+        word, toxic, seen = batch.columns
+        found = [*_gram_hashes(word.to_pylist())] if len(word) else []
+        if found:
+            hashes, gram = np.unique(np.concatenate([h for _, h in found]), return_inverse=True)
+            holder, gram = np.divmod(np.unique(np.concatenate([w for w, _ in found]) * len(hashes) + gram), len(hashes))
+            sums = [np.bincount(gram, c.to_numpy()[holder], len(hashes)).astype(np.int64) for c in (toxic, seen)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (hashes.view(np.int64), *sums)], names=["gram", "toxic", "seen"])
+
+
+def telling_grams(rows: DataFrame, evidence: float, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and log-count ratios of the n-grams that tell toxic texts from others.
+
+    ``rows`` has (words, label).  A frequent word is counted before it is cut
+    up.  The likelihood ratio statistic (G) of an n-gram's two counts against
+    those of all n-grams must reach ``evidence``.
+    """
+    by_word = rows.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("seen"))
+    counts = by_word.mapInArrow(_gram_counts, "gram long, toxic long, seen long").groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
+    counts = counts.select("gram", "toxic", (F.col("seen") - F.col("toxic")).alias("other")).persist()
+    try:
+        toxic, other, kinds = counts.agg(F.sum("toxic"), F.sum("other"), F.count("*")).first()
+        if not toxic or not other:
+            return np.empty(0, np.uint64), np.empty(0)
+        part = lambda count, all_of_kind: F.col(count) * F.log(F.greatest(count, F.lit(1e-9)) * (toxic + other) / ((F.col("toxic") + F.col("other")) * all_of_kind))
+        share = lambda count, all_of_kind: F.log((F.col(count) + smoothing) / (all_of_kind + smoothing * kinds))
+        telling = counts.where(2 * (part("toxic", toxic) + part("other", other)) >= evidence)
+        found = telling.select("gram", (share("toxic", toxic) - share("other", other)).alias("ratio")).toArrow()
+    finally:
+        counts.unpersist()
+    grams = found["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], found["ratio"].to_numpy()[order]
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, use: Column, limit: int = 10_000, evidence: float = 40.0, smoothing: float = 1.0) -> ToxicityModel:
     """Learn from at most ``limit`` labelled documents among the label rows that ``use`` selects.
 
-    The distinct words of these documents are read once.  Every n-gram enters
-    the model whose counts in toxic and other texts differ beyond chance: at
-    the default ``evidence``, one n-gram in four billion would by luck.  Without
-    texts of both kinds no text scores 0.5 or more.
+    Every n-gram enters the model whose counts in toxic and other texts differ
+    beyond chance: at the default ``evidence``, one n-gram in four billion would
+    by luck.  Only these n-grams and each text's counts of them reach the
+    driver.  Without texts of both kinds no text scores 0.5 or more.
     """
     words = per_text(lambda: lambda text: sorted(distinct_words(text)), "array<string>", pa.list_(pa.string()))
     sample = labelled_texts(documents, labels, "toxic", use, limit)
-    rows = sample.select("label", words(sample.text).alias("words")).toArrow().combine_chunks()
-    toxic = rows["label"].to_numpy().astype(float)
-    if not 0 < toxic.sum() < len(toxic):
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -2.0)
-
-    lists = rows["words"].chunk(0)
-    text = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-    coded = lists.flatten().dictionary_encode()
-    word, vocabulary = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-    found = [*_gram_hashes(vocabulary)] or [(np.empty(0, np.int64), np.empty(0, np.uint64))]
-    grams, gram = np.unique(np.concatenate([h for _, h in found]), return_inverse=True)
-    holder, gram = np.divmod(np.unique(np.concatenate([w for w, _ in found]) * len(grams) + gram), max(1, len(grams)))
-
-    # a text's count of an n-gram is a sum over its words, so both tables stay sparse
-    def by_gram(values: np.ndarray) -> np.ndarray:
-        return np.bincount(gram, np.bincount(word, values[text], len(vocabulary))[holder], len(grams))
-
-    def by_text(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(text, np.bincount(holder, weights[gram], len(vocabulary))[word], len(lists))
-
-    counts = by_gram(toxic), by_gram(1 - toxic)
-    ratio = np.subtract(*(np.log((c + smoothing) / (c.sum() + smoothing * len(grams))) for c in counts))
-    telling = _evidence(*counts) >= evidence
-    grams, ratio, held = grams[telling], ratio[telling], telling[gram]
-    holder, gram = holder[held], (np.cumsum(telling) - 1)[gram[held]]
-    used = np.isin(word, holder)
-    text, word = text[used], word[used]
-
-    forward = lambda w: by_text(w[:-1] * ratio) + w[-1]
-    backward = lambda r: np.append(by_gram(r) * ratio, r.sum())
+    sample = cut_lineage(sample.select("label", words(sample.text).alias("words")))
+    grams, ratio = telling_grams(sample, evidence, smoothing)
+    if not len(grams):
+        return ToxicityModel(grams, ratio, -2.0)
+
+    def held(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield pa.array([held_grams(words.as_py(), grams)[1] for words in lists], pa.list_(pa.int64()))
+
+    rows = sample.select("label", F.arrow_udf(held, "array<long>")("words").alias("held")).toArrow().combine_chunks()
+    toxic, lists = rows["label"].to_numpy().astype(float), rows["held"].chunk(0)
+    text, gram = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
+    forward = lambda w: np.bincount(text, (w[:-1] * ratio)[gram], len(lists)) + w[-1]
+    backward = lambda r: np.append(np.bincount(gram, r[text], len(grams)) * ratio, r.sum())
     weights = descend(forward, backward, np.zeros(len(grams) + 1), toxic, penalty=1e-5, steps=300)
     return ToxicityModel(grams, weights[:-1] * ratio, float(weights[-1]))
 
