@@ -141,3 +141,17 @@ def test_deepest_match_wins():
     assert read('<div class="m"><div>x<div>A</div></div><div>B</div></div>') == "A"
     assert read('<div class="m"><div>A</div><div>B</div></div>') == "A"
     assert read('<div class="m"></div>') is None
+
+
+def test_results_leave_in_small_parts():
+    """A batch of made-up pages gives many small batches of results, each computed when asked for."""
+    import pyarrow as pa
+
+    from trawl.operators.extract import RESULTS_HELD, _in_parts
+
+    read = []
+    pages = pa.array([str(i) for i in range(1000)])
+    parts = _in_parts(lambda html, url: read.append(html) or html, pa.string())(iter([(pages, pages)]))
+    first = next(parts)
+    assert len(first) == len(read) == RESULTS_HELD
+    assert [v for part in (first, *parts) for v in part.to_pylist()] == pages.to_pylist()
