@@ -143,6 +143,25 @@ def test_deepest_match_wins():
     assert read('<div class="m"></div>') is None
 
 
+def test_pages_do_not_pile_up_in_memory():
+    """Parsed pages are freed one by one, without the garbage collector."""
+    import gc
+
+    from trawl.operators.extract import _extract_one
+
+    alive = lambda: sum(isinstance(o, dom.Element) for o in gc.get_objects())
+    spec = Extraction(fields={"first": Field((step("a"),))})
+    gc.collect()
+    before = alive()
+    gc.disable()
+    try:
+        got = [_extract_one(BROKEN, "https://x.example/", spec) for _ in range(20)]
+        assert alive() == before
+    finally:
+        gc.enable()
+    assert got == [{"first": "One"}] * 20
+
+
 def test_results_leave_in_small_parts():
     """A batch of made-up pages gives many small batches of results, each computed when asked for."""
     import pyarrow as pa
