@@ -11,14 +11,6 @@ def sigmoid(x):
     return 0.5 * (1 + np.tanh(np.asarray(x) / 2))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> np.ndarray:
-    """Weights that minimise mean logistic loss plus an L2 penalty.
-
-    ``x`` has one row per example and no intercept of its own; ``y`` is 0 or 1.
-    """
-    return descend(lambda w: x @ w, lambda r: x.T @ r.astype(x.dtype), np.zeros(x.shape[1], x.dtype), y, penalty, steps)
-
-
 def descend(forward: Callable, backward: Callable, start: np.ndarray, y: np.ndarray, penalty: float, steps: int) -> np.ndarray:
     """Logistic regression by accelerated gradient steps, for examples known only by two products.
 

@@ -32,20 +32,21 @@ def remainder(ids: Column, divisor: int) -> Column:
     return F.crc32(F.coalesce(ids.cast("string"), F.lit("")).cast("binary")) % divisor
 
 
+def known_labels(labels: DataFrame, label: str, use: Column) -> DataFrame:
+    """(doc_id, label) of the label rows that ``use`` selects.
+
+    Null labels are left out and an id labelled twice counts with its larger label.
+    """
+    return labels.where(use & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, use: Column, limit: int) -> DataFrame:
     """(text, label) of at most ``limit`` labelled documents, a fixed random choice by id.
 
-    ``use`` selects the label rows that may be learnt from; null labels are
-    left out and an id labelled twice counts with its larger label.  Only
-    the chosen ids (at most ``limit`` of them) are broadcast to the scan of
-    the documents, whose texts are not shuffled.
+    ``use`` selects the label rows that may be learnt from (see
+    :func:`known_labels`).  Only the chosen ids (at most ``limit`` of them)
+    are broadcast to the scan of the documents, whose texts are not shuffled.
     """
-    chosen = (
-        labels.where(use & F.col(label).isNotNull())
-        .groupBy("doc_id")
-        .agg(F.max(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
-    )
+    chosen = known_labels(labels, label, use).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
